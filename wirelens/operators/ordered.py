@@ -71,7 +71,7 @@ def running(
     how: str = "sum",
     group: str = FILE,
     block: str = BLOCK,
-    order: str = LINE_NO,
+    order: str | list[str] = LINE_NO,
 ) -> DataFrame:
     """Per-``group`` running ``sum`` or ``max`` of ``amount`` over earlier rows.
 
@@ -83,7 +83,8 @@ def running(
     amount_col = F.col(amount) if isinstance(amount, str) else amount
     agg = F.sum if how == "sum" else F.max
     x = df.withColumn("_amount", amount_col.cast("bigint") if how == "sum" else amount_col)
-    w = Window.partitionBy(group, block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    orders = [order] if isinstance(order, str) else list(order)
+    w = Window.partitionBy(group, block).orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
     local = x.withColumn("_local_before", agg("_amount").over(w))
     totals = x.groupBy(group, block).agg(agg("_amount").alias("_block_total"))
     wb = Window.partitionBy(group).orderBy(block)
