@@ -35,6 +35,11 @@ def rows(df: pd.DataFrame) -> list[tuple]:
     return sorted(out)
 
 
+def duck_rows(con, sql: str) -> pd.DataFrame:
+    """Run DuckDB SQL, keeping DATE values as dates."""
+    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+
+
 def assert_same(spark_df, duck_df: pd.DataFrame) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(duck_df.columns), (list(got.columns), list(duck_df.columns))

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.compare import assert_same
-from wirelens.plans import archive, headlines, words
+from tests.compare import assert_same, duck_rows
+from wirelens.plans import archive, bodies, feed, headlines, store, words
+from wirelens.streaming import feed as feed_stream
 
 BLOCK = 700
 
@@ -26,6 +27,10 @@ CASES = {
     "duplicate_articles": (archive.duplicate_articles, archive.DUPLICATE_ARTICLES_SQL),
     "article_length_stats": (archive.article_length_stats, archive.ARTICLE_LENGTH_STATS_SQL),
     "encoding_issues": (archive.encoding_issues, archive.ENCODING_ISSUES_SQL),
+    "article_metadata": (archive.article_metadata, archive.ARTICLE_METADATA_SQL),
+    "latest_story_version": (archive.latest_story_version, archive.LATEST_STORY_VERSION_SQL),
+    "late_records": (archive.late_records, archive.LATE_RECORDS_SQL),
+    "daily_story_volume": (archive.daily_story_volume, archive.DAILY_STORY_VOLUME_SQL),
     "select_headlines": (headlines.select_headlines, headlines.SELECT_HEADLINES_SQL),
     "bag_of_words": (headlines.bag_of_words, headlines.BAG_OF_WORDS_SQL),
     "lexicon_matches": (headlines.lexicon_matches, headlines.LEXICON_MATCHES_SQL),
@@ -37,6 +42,21 @@ CASES = {
         headlines.HEADLINE_WORD_COOCCURRENCE_SQL,
     ),
     "extreme_headlines": (headlines.extreme_headlines, headlines.EXTREME_HEADLINES_SQL),
+    "sentiment_by_topic": (headlines.sentiment_by_topic, headlines.SENTIMENT_BY_TOPIC_SQL),
+    "sentiment_daily_trend": (headlines.sentiment_daily_trend, headlines.SENTIMENT_DAILY_TREND_SQL),
+    "topic_sentiment_weekly_change": (
+        headlines.topic_sentiment_weekly_change,
+        headlines.TOPIC_SENTIMENT_WEEKLY_CHANGE_SQL,
+    ),
+    "polarity_place_topic_cube": (
+        headlines.polarity_place_topic_cube,
+        headlines.POLARITY_PLACE_TOPIC_CUBE_SQL,
+    ),
+    "body_word_counts": (bodies.body_word_counts, bodies.BODY_WORD_COUNTS_SQL),
+    "tfidf_top_terms": (bodies.tfidf_top_terms, bodies.TFIDF_TOP_TERMS_SQL),
+    "vocabulary_growth": (bodies.vocabulary_growth, bodies.VOCABULARY_GROWTH_SQL),
+    "body_sentiment": (bodies.body_sentiment, bodies.BODY_SENTIMENT_SQL),
+    "article_export_by_day": (bodies.article_export_by_day, bodies.ARTICLE_EXPORT_BY_DAY_SQL),
     "word_counts": (words.word_counts, words.WORD_COUNTS_SQL),
     "hapax_words": (words.hapax_words, words.HAPAX_WORDS_SQL),
     "word_statistics": (words.word_statistics, words.WORD_STATISTICS_SQL),
@@ -48,24 +68,43 @@ CASES = {
     "word_frequency_ranks": (words.word_frequency_ranks, words.WORD_FREQUENCY_RANKS_SQL),
     "stop_word_share_by_file": (words.stop_word_share_by_file, words.STOP_WORD_SHARE_BY_FILE_SQL),
     "words_unique_to_file": (words.words_unique_to_file, words.WORDS_UNIQUE_TO_FILE_SQL),
+    "article_store_dedupe": (store.article_store_dedupe, store.ARTICLE_STORE_DEDUPE_SQL),
+    "article_store_upsert": (store.article_store_upsert, store.ARTICLE_STORE_UPSERT_SQL),
+    "feed_dedupe": (feed_stream.feed_dedupe, feed_stream.FEED_DEDUPE_SQL),
+    "feed_article_ingest": (feed_stream.feed_article_ingest, feed_stream.FEED_ARTICLE_INGEST_SQL),
+    "feed_article_upsert": (feed_stream.feed_article_upsert, feed_stream.FEED_ARTICLE_UPSERT_SQL),
+    "feed_headline_sentiment": (feed_stream.feed_headline_sentiment, feed_stream.FEED_HEADLINE_SENTIMENT_SQL),
+    "feed_running_word_counts": (feed_stream.feed_running_word_counts, feed_stream.FEED_RUNNING_WORD_COUNTS_SQL),
+    "feed_sequence_gaps": (feed.feed_sequence_gaps, feed.FEED_SEQUENCE_GAPS_SQL),
+    "feed_latency_stats": (feed.feed_latency_stats, feed.FEED_LATENCY_STATS_SQL),
+    "feed_late_messages": (feed.feed_late_messages, feed.FEED_LATE_MESSAGES_SQL),
+    "feed_polarity_windows": (feed.feed_polarity_windows, feed.FEED_POLARITY_WINDOWS_SQL),
+    "feed_trending_words": (feed.feed_trending_words, feed.FEED_TRENDING_WORDS_SQL),
+    "feed_channel_sessions": (feed.feed_channel_sessions, feed.FEED_CHANNEL_SESSIONS_SQL),
+    "feed_channel_volume": (feed.feed_channel_volume, feed.FEED_CHANNEL_VOLUME_SQL),
 }
 
-NO_BLOCKS = {"lexicon_load", "lexicon_audit", "archive_file_inventory"}
+NO_BLOCKS = {
+    "lexicon_load", "lexicon_audit", "archive_file_inventory", "article_store_dedupe",
+    "feed_dedupe", "feed_article_ingest", "feed_article_upsert", "feed_headline_sentiment",
+    "feed_running_word_counts", "feed_sequence_gaps", "feed_latency_stats", "feed_late_messages",
+    "feed_polarity_windows", "feed_trending_words", "feed_channel_sessions", "feed_channel_volume",
+}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(name, spark, sf01, duck):
     job, sql = CASES[name]
     got = job(spark, sf01) if name in NO_BLOCKS else job(spark, sf01, block_lines=BLOCK)
-    assert_same(got, duck.execute(sql).df())
+    assert_same(got, duck_rows(duck, sql))
 
 
 def test_lexicon_load(spark, sf01, duck):
-    assert_same(headlines.lexicon_load(spark, sf01), duck.execute(headlines.LEXICON_LOAD_SQL).df())
+    assert_same(headlines.lexicon_load(spark, sf01), duck_rows(duck, headlines.LEXICON_LOAD_SQL))
 
 
 def test_archive_file_inventory(spark, sf01, duck):
     assert_same(
         archive.archive_file_inventory(spark, sf01),
-        duck.execute(archive.ARCHIVE_FILE_INVENTORY_SQL).df(),
+        duck_rows(duck, archive.ARCHIVE_FILE_INVENTORY_SQL),
     )

@@ -473,3 +473,57 @@ SELECT file_name AS source_file,
   arg_min(starts_with(line, '<!DOCTYPE'), line_no) AS has_preamble
 FROM d GROUP BY file_name
 """
+
+
+def story_time_sql(text: str) -> str:
+    """DuckDB expression: UTC timestamp of the stripped text between <DATE> and </DATE>."""
+    d = tag_sql(text, "DATE")
+    pat = r"^(\d{1,2})-([A-Z]{3})-(\d{4}) (\d{1,2}):(\d{2}):(\d{2})\.(\d{2})$"
+    months = "['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC']"
+    parts = f"regexp_extract({d}, '{pat}', ['d','m','y','hh','mi','ss','cc'])"
+    return (
+        f"CASE WHEN regexp_matches({d}, '{pat}') AND list_position({months}, {parts}.m) > 0 THEN "
+        f"try_strptime(printf('%s-%02d-%02d %02d:%s:%s.%s', {parts}.y, list_position({months}, {parts}.m), "
+        f"CAST({parts}.d AS INTEGER), CAST({parts}.hh AS INTEGER), {parts}.mi, {parts}.ss, {parts}.cc), "
+        "'%Y-%m-%d %H:%M:%S.%f') END"
+    )
+
+
+#: Closed records with status and metadata.
+RECORD_FULL_SQL = f"""
+full_records AS (
+  SELECT s.*, m.newid, m.split, m.topics,
+         {story_time_sql('c.record')} AS story_time,
+         CASE WHEN strpos(c.record, '<PLACES>') > 0 AND strpos(c.record, '</PLACES>') > strpos(c.record, '<PLACES>')
+              THEN regexp_extract_all(substr(c.record, strpos(c.record, '<PLACES>') + 8,
+                   strpos(c.record, '</PLACES>') - strpos(c.record, '<PLACES>') - 8), '(?s)<D>(.*?)</D>', 1)
+              ELSE []::VARCHAR[] END AS places
+  FROM status s JOIN meta m USING (source_file, news_no) JOIN closed_records c USING (source_file, news_no))
+"""
+_FULL = f"WITH {ARCHIVE_FRAMES_SQL}, {RECORD_STATUS_SQL}, {RECORD_META_SQL}, {RECORD_FULL_SQL}"
+ARTICLE_METADATA_SQL = (
+    f"{_FULL} SELECT source_file, news_no, newid, split, story_time, topics, places, closed FROM full_records"
+)
+LATEST_STORY_VERSION_SQL = (
+    f"{_FULL}, a AS (SELECT * FROM full_records WHERE status = 'ok' AND newid IS NOT NULL) "
+    "SELECT newid, arg_max(source_file, (story_time IS NOT NULL, story_time, source_file, news_no)) AS source_file, "
+    "arg_max(news_no, (story_time IS NOT NULL, story_time, source_file, news_no)) AS news_no, "
+    "max(story_time) AS story_time, "
+    "arg_max(title, (story_time IS NOT NULL, story_time, source_file, news_no)) AS title, "
+    "arg_max(body, (story_time IS NOT NULL, story_time, source_file, news_no)) AS body, "
+    "count(*)::BIGINT AS versions FROM a GROUP BY newid"
+)
+LATE_RECORDS_SQL = (
+    f"{_FULL}, t AS (SELECT source_file, news_no, story_time, max(story_time) OVER (PARTITION BY source_file "
+    "ORDER BY news_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max "
+    "FROM full_records WHERE story_time IS NOT NULL) "
+    "SELECT source_file, news_no, story_time, prior_max, "
+    "epoch_us(prior_max - story_time) / 3600000000.0 AS lag_hours FROM t "
+    "WHERE story_time < prior_max - INTERVAL 24 HOURS"
+)
+DAILY_STORY_VOLUME_SQL = (
+    f"{_FULL}, d AS (SELECT DISTINCT source_file, news_no, CAST(story_time AS DATE) AS day, unnest(topics) AS topic "
+    "FROM full_records WHERE story_time IS NOT NULL), c AS (SELECT topic, day, count(*)::BIGINT AS records FROM d GROUP BY ALL) "
+    "SELECT topic, day, records, (sum(records) OVER (PARTITION BY topic ORDER BY day "
+    "RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))::BIGINT AS records_7d FROM c"
+)

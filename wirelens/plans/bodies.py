@@ -9,7 +9,13 @@ from wirelens.functions.text import corpus_words, utc_date
 from wirelens.operators import sentiment as sent
 from wirelens.operators.joins import join_lookup
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
-from wirelens.plans.archive import article_table
+from wirelens.plans.archive import (
+    ARCHIVE_FRAMES_SQL,
+    RECORD_FULL_SQL,
+    RECORD_META_SQL,
+    RECORD_STATUS_SQL,
+    article_table,
+)
 from wirelens.plans.headlines import lexicon_load, scored_headlines
 from wirelens.session import job_dir
 from wirelens.sinks import versioned
@@ -172,3 +178,53 @@ def sampled_polarity_share(
     x = labels.join(counts, "polarity", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     total = F.sum("_n").over(Window.partitionBy())
     return x.select("polarity", (F.col("_n") / total).alias("est_share"))
+
+
+# --- Reference SQL (DuckDB) --------------------------------------------------
+
+#: Ok articles, their kept body words (with position) and lexicon scores.
+BODY_WORDS_SQL = f"""
+{ARCHIVE_FRAMES_SQL}, {RECORD_STATUS_SQL}, {RECORD_META_SQL}, {RECORD_FULL_SQL},
+arts AS (SELECT * FROM full_records WHERE status = 'ok'),
+bw0 AS (
+  SELECT source_file, news_no,
+         unnest(string_split(lower(regexp_replace(replace(body, '&lt;', ''), '[^A-Za-z ]', '', 'g')), ' ')) AS word,
+         generate_subscripts(string_split(lower(regexp_replace(replace(body, '&lt;', ''), '[^A-Za-z ]', '', 'g')), ' '), 1) AS pos
+  FROM arts),
+bw AS (SELECT * FROM bw0 WHERE length(word) >= 2 AND word NOT IN (SELECT word FROM stop_words)),
+tf AS (SELECT source_file, news_no, word, count(*) AS tf FROM bw GROUP BY ALL)
+"""
+BODY_WORD_COUNTS_SQL = (
+    f"WITH {BODY_WORDS_SQL} SELECT word, sum(tf)::BIGINT AS freq, count(*)::BIGINT AS doc_freq FROM tf GROUP BY word"
+)
+TFIDF_TOP_TERMS_SQL = (
+    f"WITH {BODY_WORDS_SQL}, n AS (SELECT count(*) AS n FROM arts), "
+    "df AS (SELECT word, count(*) AS df FROM tf GROUP BY word), "
+    "len AS (SELECT source_file, news_no, sum(tf) AS len FROM tf GROUP BY ALL), "
+    "x AS (SELECT tf.source_file, tf.news_no, tf.word, (tf.tf / len.len) * ln(n.n / df.df) AS tfidf "
+    "FROM tf JOIN df USING (word) JOIN len USING (source_file, news_no), n) "
+    "SELECT source_file, news_no, CAST(row_number() OVER (PARTITION BY source_file, news_no "
+    "ORDER BY tfidf DESC, word) AS INTEGER) AS rank, word, tfidf FROM x QUALIFY rank <= 5"
+)
+VOCABULARY_GROWTH_SQL = (
+    f"WITH {BODY_WORDS_SQL}, dated AS (SELECT source_file, news_no, CAST(story_time AS DATE) AS day FROM arts "
+    "WHERE story_time IS NOT NULL), first AS (SELECT word, min(day) AS day FROM bw JOIN dated USING (source_file, news_no) "
+    "GROUP BY word), per AS (SELECT day, count(*)::BIGINT AS articles FROM dated GROUP BY day), "
+    "nw AS (SELECT day, count(*) AS new_words FROM first GROUP BY day) "
+    "SELECT day, articles, coalesce(new_words, 0)::BIGINT AS new_words, "
+    "(sum(coalesce(new_words, 0)) OVER (ORDER BY day))::BIGINT AS cumulative_vocabulary FROM per LEFT JOIN nw USING (day)"
+)
+BODY_SENTIMENT_SQL = (
+    f"WITH {BODY_WORDS_SQL}, "
+    "lex AS (SELECT line AS word, CAST(max(CASE WHEN list_name = 'positive' THEN 1 ELSE -1 END) AS INTEGER) AS weight "
+    "FROM lexicon_lines WHERE NOT starts_with(line, ';') AND line <> '' GROUP BY line), "
+    "bt AS (SELECT source_file, news_no, unnest(list_transform(regexp_split_to_array(lower(body), '[ \\t\\n\\x0B\\f\\r]+'), "
+    "lambda t: regexp_replace(t, '[^a-z]', '', 'g'))) AS token FROM arts), "
+    "s AS (SELECT source_file, news_no, coalesce(sum(weight), 0)::BIGINT AS body_score, count(weight)::BIGINT AS body_matches "
+    "FROM bt LEFT JOIN lex ON token = word GROUP BY ALL) "
+    "SELECT source_file, news_no, body_score, CASE WHEN body_score > 0 THEN 'Positive' WHEN body_score < 0 THEN 'Negative' "
+    "ELSE 'Neutral' END AS body_polarity, body_matches FROM s"
+)
+ARTICLE_EXPORT_BY_DAY_SQL = (
+    f"WITH {BODY_WORDS_SQL} SELECT source_file, news_no, CAST(story_time AS DATE) AS day, title, body FROM arts"
+)

@@ -16,7 +16,8 @@ from wirelens.operators.joins import join_lookup
 from wirelens.operators.ordered import running
 from wirelens.plans.headlines import lexicon_load
 from wirelens.sources import tables
-from wirelens.streaming.feed import feed_headlines, feed_messages
+from wirelens.plans.archive import story_time_sql
+from wirelens.streaming.feed import FEED_HEADLINES_SQL, FEED_MESSAGES_SQL, feed_headlines, feed_messages
 
 #: A message arriving more than this long after its story time is late.
 LATE_AFTER_HOURS = 6
@@ -141,3 +142,53 @@ def feed_channel_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
         "channel", "window_start", "deliveries",
         F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"), "null_payloads",
     )
+
+
+# --- Reference SQL (DuckDB) --------------------------------------------------
+
+FEED_SEQUENCE_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT channel, seq_no FROM wire_feed),
+n AS (SELECT channel, seq_no, lead(seq_no) OVER (PARTITION BY channel ORDER BY seq_no) AS nxt FROM s)
+SELECT channel, seq_no + 1 AS gap_start, nxt - 1 AS gap_end, nxt - seq_no - 1 AS missing FROM n WHERE nxt > seq_no + 1
+"""
+_DELAY = "epoch_us(arrival) - epoch_us(story_time)"
+FEED_LATENCY_STATS_SQL = (
+    f"WITH {FEED_HEADLINES_SQL}, t AS (SELECT channel, CAST(arrival AS DATE) AS day, ({_DELAY}) / 1e6 AS delay "
+    f"FROM (SELECT m.*, {story_time_sql('m.payload')} AS story_time FROM msgs m) WHERE story_time IS NOT NULL) "
+    "SELECT channel, day, count(*)::BIGINT AS messages, quantile_disc(delay, 0.5) AS median_delay, "
+    "quantile_disc(delay, 0.95) AS p95_delay, max(delay) AS max_delay FROM t GROUP BY ALL"
+)
+FEED_LATE_MESSAGES_SQL = (
+    f"WITH {FEED_HEADLINES_SQL}, t AS (SELECT m.*, {story_time_sql('m.payload')} AS story_time FROM msgs m) "
+    f"SELECT msg_id, channel, story_time, arrival, ({_DELAY}) / 3600000000.0 AS delay_hours FROM t "
+    f"WHERE ({_DELAY}) > 6 * 3600000000"
+)
+FEED_POLARITY_WINDOWS_SQL = (
+    f"WITH {FEED_HEADLINES_SQL} SELECT date_trunc('hour', story_time) AS window_start, polarity, "
+    f"count(*)::BIGINT AS headlines FROM fl WHERE story_time IS NOT NULL AND ({_DELAY}) <= 6 * 3600000000 GROUP BY ALL"
+)
+FEED_TRENDING_WORDS_SQL = (
+    f"WITH {FEED_HEADLINES_SQL}, t AS (SELECT date_trunc('hour', fk.story_time) AS window_start, ft.token AS word "
+    f"FROM fk JOIN ft USING (msg_id) WHERE fk.story_time IS NOT NULL "
+    f"AND (epoch_us(fk.arrival) - epoch_us(fk.story_time)) <= 6 * 3600000000 "
+    "AND ft.token <> '' AND ft.token NOT IN (SELECT word FROM stop_words)), "
+    "c AS (SELECT window_start, word, count(*)::BIGINT AS occurrences FROM t GROUP BY ALL) "
+    "SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY occurrences DESC, word) AS INTEGER) "
+    "AS rank, word, occurrences FROM c QUALIFY rank <= 5"
+)
+FEED_CHANNEL_SESSIONS_SQL = (
+    f"WITH {FEED_MESSAGES_SQL}, o AS (SELECT channel, msg_id, arrival, lag(arrival) OVER (PARTITION BY channel "
+    "ORDER BY arrival, msg_id) AS prev FROM msgs), s AS (SELECT *, sum(CASE WHEN prev IS NULL OR "
+    "epoch_us(arrival) - epoch_us(prev) > 30 * 60000000 THEN 1 ELSE 0 END) OVER (PARTITION BY channel "
+    "ORDER BY arrival, msg_id) AS sid FROM o) "
+    "SELECT channel, min(arrival) AS session_start, max(arrival) AS session_end, count(*)::BIGINT AS messages "
+    "FROM s GROUP BY channel, sid"
+)
+FEED_CHANNEL_VOLUME_SQL = (
+    f"WITH {FEED_MESSAGES_SQL}, d AS (SELECT channel, time_bucket(INTERVAL 15 MINUTES, received_at) AS window_start, "
+    "count(*)::BIGINT AS deliveries, count(*) FILTER (WHERE payload IS NULL)::BIGINT AS null_payloads "
+    "FROM wire_feed GROUP BY ALL), f AS (SELECT channel, time_bucket(INTERVAL 15 MINUTES, arrival) AS window_start, "
+    "count(*)::BIGINT AS messages FROM msgs GROUP BY ALL) "
+    "SELECT channel, window_start, deliveries, coalesce(messages, 0)::BIGINT AS messages, null_payloads "
+    "FROM d LEFT JOIN f USING (channel, window_start)"
+)

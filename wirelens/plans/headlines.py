@@ -16,7 +16,7 @@ from wirelens.operators import sentiment as sent
 from wirelens.operators.framing import open_records
 from wirelens.operators.joins import join_lookup
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
-from wirelens.plans.archive import ARCHIVE_FRAMES_SQL, tag_sql
+from wirelens.plans.archive import ARCHIVE_FRAMES_SQL, story_time_sql, tag_sql
 from wirelens.session import job_dir
 from wirelens.sinks import versioned
 from wirelens.sources import tables
@@ -325,3 +325,52 @@ EXTREME_HEADLINES_SQL = (
     "UNION ALL SELECT 'bottom', CAST(row_number() OVER (ORDER BY score ASC, source_file, news_no) AS INTEGER), "
     "source_file, news_no, title, score FROM labelled QUALIFY row_number() OVER (ORDER BY score ASC, source_file, news_no) <= 10"
 )
+
+
+
+#: Scored headlines with story time, distinct topics and places of the glued record.
+HEADLINE_SLICES_SQL = f"""
+{HEADLINE_SCORES_SQL},
+sliced AS (
+  SELECT l.*, {story_time_sql('o.record')} AS story_time,
+    list_distinct(CASE WHEN strpos(o.record, '<TOPICS>') > 0 AND strpos(o.record, '</TOPICS>') > strpos(o.record, '<TOPICS>')
+         THEN regexp_extract_all(substr(o.record, strpos(o.record, '<TOPICS>') + 8,
+              strpos(o.record, '</TOPICS>') - strpos(o.record, '<TOPICS>') - 8), '(?s)<D>(.*?)</D>', 1)
+         ELSE []::VARCHAR[] END) AS topics,
+    list_distinct(CASE WHEN strpos(o.record, '<PLACES>') > 0 AND strpos(o.record, '</PLACES>') > strpos(o.record, '<PLACES>')
+         THEN regexp_extract_all(substr(o.record, strpos(o.record, '<PLACES>') + 8,
+              strpos(o.record, '</PLACES>') - strpos(o.record, '<PLACES>') - 8), '(?s)<D>(.*?)</D>', 1)
+         ELSE []::VARCHAR[] END) AS places
+  FROM labelled l JOIN open_records o USING (source_file, news_no))
+"""
+SENTIMENT_BY_TOPIC_SQL = (
+    f"WITH {HEADLINE_SLICES_SQL}, t AS (SELECT s.*, u.topic FROM sliced s "
+    "LEFT JOIN LATERAL (SELECT unnest(CASE WHEN len(s.topics) > 0 THEN s.topics ELSE [NULL] END) AS topic) u ON TRUE) "
+    "SELECT topic, count(*)::BIGINT AS headlines, avg(score) AS avg_score, "
+    "count(*) FILTER (WHERE polarity = 'Positive')::BIGINT AS positive, "
+    "count(*) FILTER (WHERE polarity = 'Negative')::BIGINT AS negative, "
+    "count(*) FILTER (WHERE polarity = 'Neutral')::BIGINT AS neutral FROM t GROUP BY topic"
+)
+SENTIMENT_DAILY_TREND_SQL = (
+    f"WITH {HEADLINE_SLICES_SQL}, d AS (SELECT CAST(story_time AS DATE) AS day, count(*)::BIGINT AS headlines, "
+    "sum(score) AS s, count(*) FILTER (WHERE polarity = 'Positive')::BIGINT AS positive, "
+    "count(*) FILTER (WHERE polarity = 'Negative')::BIGINT AS negative FROM sliced WHERE story_time IS NOT NULL GROUP BY 1) "
+    "SELECT day, headlines, s / headlines AS avg_score, positive, negative, "
+    "sum(s) OVER w / sum(headlines) OVER w AS avg_score_7d FROM d "
+    "WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"
+)
+TOPIC_SENTIMENT_WEEKLY_CHANGE_SQL = (
+    f"WITH {HEADLINE_SLICES_SQL}, t AS (SELECT unnest(topics) AS topic, "
+    "CAST(date_trunc('week', CAST(story_time AS DATE)) AS DATE) AS week, score FROM sliced WHERE story_time IS NOT NULL), "
+    "w AS (SELECT topic, week, count(*)::BIGINT AS headlines, avg(score) AS avg_score FROM t GROUP BY ALL) "
+    "SELECT a.topic, a.week, a.headlines, a.avg_score, a.avg_score - b.avg_score AS change FROM w a "
+    "LEFT JOIN w b ON a.topic = b.topic AND b.week = a.week - INTERVAL 7 DAYS"
+)
+POLARITY_PLACE_TOPIC_CUBE_SQL = (
+    f"WITH {HEADLINE_SLICES_SQL}, x AS (SELECT source_file, news_no, polarity, "
+    "unnest(CASE WHEN len(places) > 0 THEN places ELSE ['none'] END) AS place, topics FROM sliced), "
+    "y AS (SELECT source_file, news_no, polarity, place, "
+    "unnest(CASE WHEN len(topics) > 0 THEN topics ELSE ['none'] END) AS topic FROM x) "
+    "SELECT place, topic, polarity, count(DISTINCT (source_file, news_no))::BIGINT AS headlines "
+    "FROM y GROUP BY CUBE (place, topic, polarity)"
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
-from wirelens.plans.archive import ingest_articles
+from wirelens.plans.archive import ARCHIVE_FRAMES_SQL, RECORD_STATUS_SQL, ingest_articles
 from wirelens.session import job_dir
 from wirelens.sinks import versioned
 from wirelens.sources import tables
@@ -70,3 +70,30 @@ def article_store_upsert(
     path = f"{job_dir(spark, 'article_store_upsert')}/store"
     versioned.write_table(merged, path)
     return versioned.read_table(spark, path)
+
+
+# --- Reference SQL (DuckDB) --------------------------------------------------
+
+_CURRENT_SQL = """
+cur AS (
+  SELECT source_file, news_no,
+         arg_max(title, (loaded_at, load_id, body IS NOT NULL, body)) AS title,
+         arg_max(body, (loaded_at, load_id, body IS NOT NULL, body)) AS body,
+         max(loaded_at) AS loaded_at,
+         arg_max(load_id, (loaded_at, load_id, body IS NOT NULL, body)) AS load_id,
+         count(*)::BIGINT AS copies
+  FROM article_store GROUP BY source_file, news_no)
+"""
+ARTICLE_STORE_DEDUPE_SQL = (
+    f"WITH {_CURRENT_SQL} SELECT source_file, news_no, title, body, loaded_at, load_id, copies FROM cur"
+)
+ARTICLE_STORE_UPSERT_SQL = (
+    f"WITH {ARCHIVE_FRAMES_SQL}, {RECORD_STATUS_SQL}, {_CURRENT_SQL}, "
+    "n AS (SELECT source_file, news_no, title, body FROM status WHERE status = 'ok') "
+    "SELECT coalesce(n.source_file, c.source_file) AS source_file, coalesce(n.news_no, c.news_no) AS news_no, "
+    "CASE WHEN n.news_no IS NOT NULL THEN n.title ELSE c.title END AS title, "
+    "CASE WHEN n.news_no IS NOT NULL THEN n.body ELSE c.body END AS body, "
+    "CASE WHEN c.news_no IS NULL THEN 'new' WHEN n.news_no IS NULL THEN 'kept' "
+    "WHEN c.title IS NOT DISTINCT FROM n.title AND c.body IS NOT DISTINCT FROM n.body THEN 'unchanged' "
+    "ELSE 'updated' END AS origin FROM n FULL OUTER JOIN cur c USING (source_file, news_no)"
+)
