@@ -37,7 +37,7 @@ def rows(df: pd.DataFrame) -> list[tuple]:
 
 def duck_rows(con, sql: str) -> pd.DataFrame:
     """Run DuckDB SQL, keeping DATE values as dates."""
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def assert_same(spark_df, duck_df: pd.DataFrame) -> None:

@@ -99,6 +99,10 @@ def test_matches_reference_sql(name, spark, sf01, duck):
     assert_same(got, duck_rows(duck, sql))
 
 
+def test_lexicon_audit(spark, sf01, duck):
+    assert_same(headlines.lexicon_audit(spark, sf01), duck_rows(duck, headlines.LEXICON_AUDIT_SQL))
+
+
 def test_lexicon_load(spark, sf01, duck):
     assert_same(headlines.lexicon_load(spark, sf01), duck_rows(duck, headlines.LEXICON_LOAD_SQL))
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wirelens.functions.text import occurrences
 from wirelens.operators.ordered import (
     BLOCK,
     DEFAULT_BLOCK_LINES,
@@ -41,8 +42,10 @@ def record_pieces(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> D
     starts the line's ``k``-th opener. ``news_no`` is the file-wide rank of the
     opener the piece belongs to; preamble pieces (``news_no`` 0) are dropped.
     """
-    x = ordered_lines(lines, block_lines).withColumn("_parts", F.split("line", OPENER, -1))
-    x = running_count(x, F.size("_parts") - 1, "_openers_before")
+    # Only the opener count travels through the ordering windows; the line is
+    # cut into pieces afterwards, so the sorted rows stay narrow.
+    x = running_count(ordered_lines(lines, block_lines), occurrences("line", OPENER), "_openers_before")
+    x = x.withColumn("_parts", F.split("line", OPENER, -1))
     pieces = x.select(
         FILE,
         BLOCK,

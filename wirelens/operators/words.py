@@ -41,9 +41,12 @@ def raw_words(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataF
     the word's place in its file (the line and letter run where it starts),
     so ordering by it gives the file's word sequence.
     """
-    x = ordered_lines(lines, block_lines).withColumn("_parts", F.split(corpus_clean("line"), " ", -1))
+    # Only the "has a space" flag travels through the ordering windows; the
+    # cleaned line is split afterwards, so the sorted rows stay narrow.
+    x = ordered_lines(lines, block_lines)
+    x = running_count(x, (F.instr(corpus_clean("line"), " ") > 0).cast("int"), "_spaces_before")
+    x = x.withColumn("_parts", F.split(corpus_clean("line"), " ", -1)).drop("line")
     x = x.withColumn("_n", F.size("_parts"))
-    x = running_count(x, (F.col("_n") > 1).cast("int"), "_spaces_before")
     markers = ["_block_start", "_block_end", "_has_prev", "_has_next"]
 
     inner = x.where(F.col("_n") > 2).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wirelens.functions.text import corpus_words, utc_date
 from wirelens.operators import sentiment as sent
-from wirelens.operators.joins import join_lookup
+from wirelens.operators.joins import join_derived, join_lookup
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
 from wirelens.plans.archive import (
     ARCHIVE_FRAMES_SQL,
@@ -68,7 +68,7 @@ def tfidf_top_terms(
     tf = body_term_freqs(spark, tables_dir, block_lines)
     df_ = tf.groupBy("word").agg(F.count("*").alias("_df"))
     w_doc = Window.partitionBy(*KEY)
-    x = join_lookup(tf, df_, "word").withColumn("_len", F.sum("tf").over(w_doc))
+    x = join_derived(tf, df_, "word").withColumn("_len", F.sum("tf").over(w_doc))
     # ``n`` is a single row, so broadcasting it is always safe.
     x = x.join(F.broadcast(n), F.lit(True))
     x = x.withColumn("tfidf", (F.col("tf") / F.col("_len")) * F.log(F.col("_n") / F.col("_df")))

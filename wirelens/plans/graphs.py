@@ -64,13 +64,26 @@ def near_duplicate_articles(
 def near_duplicate_clusters(
     spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES, threshold: float = 0.8
 ) -> DataFrame:
-    """Articles grouped through chains of near-duplicate links (Jaccard >= 0.8)."""
-    p = similar_pairs(shingle_sets(spark, tables_dir, block_lines), KEY, threshold)
-    edges = p.select(
+    """Articles grouped through chains of near-duplicate links (Jaccard >= 0.8).
+
+    Articles with identical shingle sets are collapsed first to their
+    smallest key and linked to it directly, so a body repeated many times
+    costs one row per copy instead of a pair per two copies; the similarity
+    join then runs on the distinct sets only.
+    """
+    sets = shingle_sets(spark, tables_dir, block_lines)
+    node = F.struct(F.col("source_file").alias("f"), F.col("news_no").alias("n"))
+    reps = sets.groupBy("elems").agg(F.min(node).alias("rep"))
+    copies = sets.join(reps, "elems").select(node.alias("src"), F.col("rep").alias("dst")).where(
+        F.col("src") != F.col("dst")
+    )
+    distinct_sets = reps.select(F.col("rep.f").alias("source_file"), F.col("rep.n").alias("news_no"), "elems")
+    p = similar_pairs(distinct_sets, KEY, threshold)
+    near = p.select(
         F.struct(F.col("a_source_file").alias("f"), F.col("a_news_no").alias("n")).alias("src"),
         F.struct(F.col("b_source_file").alias("f"), F.col("b_news_no").alias("n")).alias("dst"),
     )
-    comp = connected_components(spark, edges)
+    comp = connected_components(spark, near.unionByName(copies))
     sized = comp.join(
         comp.groupBy("component").agg(F.count("*").alias("cluster_size")), "component"
     )

@@ -81,8 +81,8 @@ def scored_headlines(
 ) -> DataFrame:
     """Headlines with ``matched_words``, ``score`` and ``polarity``."""
     h = headlines(spark, tables_dir, block_lines, extra)
-    s = sent.score(h, lexicon_load(spark, tables_dir))
-    return h.join(s, KEY)
+    carry = ("title", "story_time", "topics", "places") if extra else ("title",)
+    return sent.score(h, lexicon_load(spark, tables_dir), carry=carry)
 
 
 def headline_sentiment(
@@ -374,3 +374,11 @@ POLARITY_PLACE_TOPIC_CUBE_SQL = (
     "SELECT place, topic, polarity, count(DISTINCT (source_file, news_no))::BIGINT AS headlines "
     "FROM y GROUP BY CUBE (place, topic, polarity)"
 )
+LEXICON_AUDIT_SQL = r"""
+WITH e AS (SELECT list_name, line AS word FROM lexicon_lines WHERE NOT starts_with(line, ';') AND line <> ''),
+per AS (SELECT list_name, word, count(*)::BIGINT AS occurrences FROM e GROUP BY ALL),
+both_lists AS (SELECT word FROM per GROUP BY word HAVING count(*) > 1)
+SELECT list_name, word, 'repeated' AS issue, occurrences FROM per WHERE occurrences > 1
+UNION ALL SELECT list_name, word, 'in_both', occurrences FROM per WHERE word IN (SELECT word FROM both_lists)
+UNION ALL SELECT list_name, word, 'unreachable', occurrences FROM per WHERE NOT regexp_full_match(word, '[a-z]+')
+"""

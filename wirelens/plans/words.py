@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirelens.operators import words as wd
-from wirelens.operators.joins import join_lookup
+from wirelens.operators.joins import join_derived, join_lookup
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
 from wirelens.plans.archive import ARCHIVE_FRAMES_SQL
 from wirelens.session import job_dir
@@ -132,7 +132,7 @@ def word_frequency_ranks(
         (F.coalesce(F.sum("_words").over(w), F.lit(0)) + 1).cast("bigint").alias("rank"),
         F.sum(F.col("freq") * F.col("_words")).over(Window.partitionBy()).alias("_total"),
     )
-    out = join_lookup(c, ranks, "freq")
+    out = join_derived(c, ranks, "freq")
     return out.select("word", "freq", "rank", (F.col("freq") / F.col("_total")).alias("share"))
 
 
