@@ -77,10 +77,10 @@ def article_store_upsert(
 _CURRENT_SQL = """
 cur AS (
   SELECT source_file, news_no,
-         arg_max(title, (loaded_at, load_id, body IS NOT NULL, body)) AS title,
-         arg_max(body, (loaded_at, load_id, body IS NOT NULL, body)) AS body,
+         arg_max_null(title, (loaded_at, load_id, body IS NOT NULL, body)) AS title,
+         arg_max_null(body, (loaded_at, load_id, body IS NOT NULL, body)) AS body,
          max(loaded_at) AS loaded_at,
-         arg_max(load_id, (loaded_at, load_id, body IS NOT NULL, body)) AS load_id,
+         arg_max_null(load_id, (loaded_at, load_id, body IS NOT NULL, body)) AS load_id,
          count(*)::BIGINT AS copies
   FROM article_store GROUP BY source_file, news_no)
 """
