@@ -29,8 +29,8 @@ def ordered_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> D
     """Archive lines, each ``(file_name, line_no)`` once, trailing ``\\r`` removed.
 
     Repeated rows (same file and line number) are copies, so one is kept. The
-    result is hash-partitioned by ``(file_name, block)`` and sorted by
-    ``line_no`` within each block, which the later window steps reuse.
+    result is hash-partitioned by ``(file_name, block)``, which the later
+    window and aggregation steps reuse without another exchange.
     """
     blocked = lines.select(
         F.col(FILE),
@@ -38,12 +38,12 @@ def ordered_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> D
         F.floor(F.col(LINE_NO) / F.lit(block_lines)).cast("bigint").alias(BLOCK),
         drop_trailing_cr("line").alias("line"),
     )
-    w = Window.partitionBy(FILE, BLOCK).orderBy(LINE_NO)
-    first = F.lag(LINE_NO).over(w)
+    # One shuffle by (file, block); the copies of a line meet in the same task
+    # and are collapsed by a hash aggregate there, with no further exchange.
     return (
-        blocked.withColumn("_prev_line_no", first)
-        .where(F.col("_prev_line_no").isNull() | (F.col("_prev_line_no") != F.col(LINE_NO)))
-        .drop("_prev_line_no")
+        blocked.repartition(FILE, BLOCK)
+        .groupBy(FILE, BLOCK, LINE_NO)
+        .agg(F.first("line").alias("line"))
     )
 
 
