@@ -116,7 +116,7 @@ def assemble_segments(
     text: str,
     sep: str,
     order: tuple[str, ...] = (LINE_NO,),
-    extra: dict[str, Column] | None = None,
+    extra: dict[str, tuple[Column, object]] | None = None,
 ) -> DataFrame:
     """Concatenate text pieces that share a per-file segment number ``key``.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wirelens.functions.text import between_first, utc_date
+from wirelens.functions.text import utc_date
 from wirelens.operators import articles as art
 from wirelens.operators.framing import closed_records, open_records
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES, running
@@ -325,13 +325,6 @@ def archive_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def story_day(record: str = "record") -> F.Column:
-    """UTC date of a record's ``<DATE>`` field; null if absent or unreadable."""
-    from wirelens.functions.text import story_time
-
-    return utc_date(story_time(between_first(record, "<DATE>", "</DATE>")))
-
-
 # --- Reference SQL (DuckDB) --------------------------------------------------
 # Whole-file versions of the jobs above, used by the tests: each file is
 # rebuilt as one string and cut at every opener, which is exact but only

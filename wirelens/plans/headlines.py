@@ -10,11 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wirelens.functions.text import between_first, codes, story_time, tag_field, utc_date
+from wirelens.functions.text import (
+    between_first,
+    codes,
+    headline_tokens,
+    story_time,
+    tag_field,
+    utc_date,
+)
 from wirelens.operators import lexicon as lx
 from wirelens.operators import sentiment as sent
 from wirelens.operators.framing import open_records
-from wirelens.operators.joins import join_lookup
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
 from wirelens.plans.archive import ARCHIVE_FRAMES_SQL, story_time_sql, tag_sql
 from wirelens.session import job_dir
@@ -164,8 +170,6 @@ def headline_word_cooccurrence(
     counted with a partial aggregation, so no headline meets another.
     """
     h = headlines(spark, tables_dir, block_lines)
-    from wirelens.functions.text import headline_tokens
-
     toks = F.array_sort(F.array_distinct(F.filter(headline_tokens("title"), lambda t: t != "")))
     x = h.select(*KEY, toks.alias("t"))
     a = x.select(*KEY, "t", F.posexplode("t").alias("i", "word_a"))
