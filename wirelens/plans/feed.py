@@ -17,7 +17,14 @@ from wirelens.operators.ordered import running
 from wirelens.plans.headlines import lexicon_load
 from wirelens.sources import tables
 from wirelens.plans.archive import story_time_sql
-from wirelens.streaming.feed import FEED_HEADLINES_SQL, FEED_MESSAGES_SQL, feed_headlines, feed_messages
+from wirelens.streaming.feed import (
+    FEED_HEADLINES_SQL,
+    FEED_LATE_MESSAGES_SQL,
+    FEED_MESSAGES_SQL,
+    FEED_POLARITY_WINDOWS_SQL,
+    feed_headlines,
+    feed_messages,
+)
 
 #: A message arriving more than this long after its story time is late.
 LATE_AFTER_HOURS = 6
@@ -81,7 +88,12 @@ def _on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages arriving more than six hours after their story time."""
+    """Messages arriving more than six hours after their story time.
+
+    Batch form over the de-duplicated message table; the streaming job
+    :func:`wirelens.streaming.feed.feed_late_messages` produces the same rows
+    as the side output of the hourly windows.
+    """
     m = _timed(spark, tables_dir).where(_delay_us() > LATE_AFTER_HOURS * _HOUR_US)
     return m.select(
         "msg_id", "channel", "story_time", "arrival", (_delay_us() / F.lit(float(_HOUR_US))).alias("delay_hours")
@@ -89,7 +101,11 @@ def feed_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_polarity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly headline counts by polarity, by story time, late messages left out."""
+    """Hourly headline counts by polarity, by story time, late messages left out.
+
+    Batch form over the de-duplicated message table; the streaming job is
+    :func:`wirelens.streaming.feed.feed_polarity_windows`.
+    """
     h = feed_headlines(_on_time(spark, tables_dir)).where(F.col("title") != "")
     s = sent.score(h.select("msg_id", "title"), lexicon_load(spark, tables_dir), key=("msg_id",))
     x = h.select("msg_id", utc_floor("story_time", 3600).alias("window_start")).join(s, "msg_id")
@@ -158,15 +174,6 @@ FEED_LATENCY_STATS_SQL = (
     "SELECT channel, day, count(*)::BIGINT AS messages, quantile_disc(delay, 0.5) AS median_delay, "
     "quantile_disc(delay, 0.95) AS p95_delay, max(delay) AS max_delay FROM t GROUP BY ALL"
 )
-FEED_LATE_MESSAGES_SQL = (
-    f"WITH {FEED_HEADLINES_SQL}, t AS (SELECT m.*, {story_time_sql('m.payload')} AS story_time FROM msgs m) "
-    f"SELECT msg_id, channel, story_time, arrival, ({_DELAY}) / 3600000000.0 AS delay_hours FROM t "
-    f"WHERE ({_DELAY}) > 6 * 3600000000"
-)
-FEED_POLARITY_WINDOWS_SQL = (
-    f"WITH {FEED_HEADLINES_SQL} SELECT date_trunc('hour', story_time) AS window_start, polarity, "
-    f"count(*)::BIGINT AS headlines FROM fl WHERE story_time IS NOT NULL AND ({_DELAY}) <= 6 * 3600000000 GROUP BY ALL"
-)
 FEED_TRENDING_WORDS_SQL = (
     f"WITH {FEED_HEADLINES_SQL}, t AS (SELECT date_trunc('hour', fk.story_time) AS window_start, ft.token AS word "
     f"FROM fk JOIN ft USING (msg_id) WHERE fk.story_time IS NOT NULL "
