@@ -27,6 +27,7 @@ CASES = {
     "duplicate_articles": (archive.duplicate_articles, archive.DUPLICATE_ARTICLES_SQL),
     "article_length_stats": (archive.article_length_stats, archive.ARTICLE_LENGTH_STATS_SQL),
     "encoding_issues": (archive.encoding_issues, archive.ENCODING_ISSUES_SQL),
+    "encoded_entities": (archive.encoded_entities, archive.ENCODED_ENTITIES_SQL),
     "article_metadata": (archive.article_metadata, archive.ARTICLE_METADATA_SQL),
     "latest_story_version": (archive.latest_story_version, archive.LATEST_STORY_VERSION_SQL),
     "late_records": (archive.late_records, archive.LATE_RECORDS_SQL),

@@ -293,6 +293,36 @@ def encoding_issues(
     )
 
 
+#: An encoded character entity: named (``&amp;``), decimal (``&#3;``) or hex (``&#x1F;``).
+ENTITY_PATTERN = r"&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);"
+
+
+def encoded_entities(
+    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+) -> DataFrame:
+    """Character entities left encoded in article titles and bodies, per file.
+
+    Articles keep entities as written, so a downstream consumer that renders
+    text needs to know which ones occur and how often. One row per
+    (source_file, entity): occurrences over titles and bodies, and the number
+    of articles holding it.
+    """
+    a = article_table(spark, tables_dir, block_lines)
+    found = a.select(
+        *KEY,
+        F.explode(
+            F.concat(
+                F.regexp_extract_all("title", F.lit(ENTITY_PATTERN), 0),
+                F.regexp_extract_all("body", F.lit(ENTITY_PATTERN), 0),
+            )
+        ).alias("entity"),
+    )
+    per_article = found.groupBy(*KEY, "entity").agg(F.count("*").alias("_n"))
+    return per_article.groupBy("source_file", "entity").agg(
+        F.sum("_n").cast("bigint").alias("occurrences"), F.count("*").alias("articles")
+    )
+
+
 def archive_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw archive file: rows, distinct lines, repeats, CRLF lines, openers, closers."""
     raw = tables.wire_lines(spark, tables_dir)
@@ -520,3 +550,12 @@ DAILY_STORY_VOLUME_SQL = (
     "SELECT topic, day, records, (sum(records) OVER (PARTITION BY topic ORDER BY day "
     "RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))::BIGINT AS records_7d FROM c"
 )
+ENCODED_ENTITIES_SQL = (
+    f"WITH {ARCHIVE_FRAMES_SQL}, {RECORD_STATUS_SQL}, "
+    "e AS (SELECT source_file, news_no, unnest(list_concat("
+    "regexp_extract_all(title, '&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);', 0), "
+    "regexp_extract_all(body, '&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);', 0))) AS entity "
+    "FROM status WHERE status = 'ok') "
+    "SELECT source_file, entity, count(*)::BIGINT AS occurrences, count(DISTINCT news_no)::BIGINT AS articles "
+    "FROM e GROUP BY source_file, entity"
+)
