@@ -58,33 +58,33 @@ def similar_pairs(sets: DataFrame, key: list[str], threshold: float) -> DataFram
     )
 
 
-def connected_components(
-    spark: SparkSession, edges: DataFrame, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``node, component`` for an undirected edge list ``src, dst`` of comparable ids.
 
-    Each round gives every node the smallest label among itself and its
-    neighbours; it stops when no label changes. Labels are checkpointed to
-    the session's checkpoint folder every round, which cuts the lineage and
-    lets a lost executor recompute one round only.
+    A component is named by its smallest node. Each round links every node's
+    larger neighbours to its smallest one (large star), then does the same for
+    the smaller neighbours (small star), which roughly halves the depth of the
+    remaining trees; it ends when a round changes nothing, so chains of any
+    length stay whole. Rounds are checkpointed to the session's checkpoint
+    folder, so a lost executor repeats one round only.
     """
     checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("component")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        nxt = (
-            both.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("component").alias("_c"))
-            .join(labels, "node")
-            .select("node", F.least("_c", "component").alias("component"))
-            .checkpoint()
-        )
-        changed = nxt.join(labels, ["node", "component"], "left_anti").limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
+
+    def smallest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+
+    def fingerprint(pairs: DataFrame) -> tuple:
+        return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    pairs = edges.where("src is not null and dst is not null and src != dst")
+    pairs = pairs.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct().checkpoint()
+    before, now = None, fingerprint(pairs)
+    while now != before:
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = both.join(smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        low = smallest(large)
+        small = large.join(low, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        pairs = small.unionByName(low.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        before, now = now, fingerprint(pairs)
+    roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
