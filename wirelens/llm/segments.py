@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable
+from struct import pack
 
 #: Segments, and their characters, that a worker remembers before it starts afresh.
 MAX_SEGMENTS = 1_000_000
@@ -25,10 +26,15 @@ class SegmentCoder:
     ``encode(segments, first)`` tokenizes a batch; ``first`` tells whether the
     segments open their texts or follow a space. ``odd`` finds texts with
     spaces that don't separate segments, and ``boundary`` the spaces that do.
+    ``ending`` finds closing punctuation that is tokenized apart from its word,
+    if the tokenizer has any; words are then learnt without it.
     """
 
-    def __init__(self, encode: Callable[[list[str], bool], Iterable], odd: re.Pattern, boundary: re.Pattern):
-        self.encode, self.odd, self.boundary = encode, odd, boundary
+    def __init__(
+        self, encode: Callable[[list[str], bool], Iterable], odd: re.Pattern, boundary: re.Pattern, ending: re.Pattern | None = None
+    ):
+        self.encode, self.odd, self.boundary, self.ending = encode, odd, boundary, ending
+        self.endings: dict[str, object] = {}
         self.opening: dict[str, object] = {}
         self.following: dict[str, object] = {}
         self.chars = 0
@@ -46,13 +52,24 @@ class SegmentCoder:
 
     def learn(self, known: dict[str, object], segments: set[str], first: bool) -> None:
         new = [s for s in segments if s not in known]
-        known.update(zip(new, self.encode(new, first), strict=True))
         self.chars += sum(map(len, new))
+        if self.ending:
+            found = [(s, m.start()) for s in new if (m := self.ending.search(s))]
+            words = {s[:at] for s, at in found}.union(new).difference((s for s, _ in found), known)
+            self._add(self.endings, list({s[at:] for s, at in found}.difference(self.endings)), True)
+            self._add(known, list(words), first)
+            known.update([(s, known[s[:at]] + self.endings[s[at:]]) for s, at in found])
+        else:
+            self._add(known, new, first)
+
+    def _add(self, known: dict[str, object], new: list[str], first: bool) -> None:
+        known.update(zip(new, self.encode(new, first), strict=True))
 
     def values(self, texts: list[str]) -> list[list]:
         """For each text, the values of its segments in order."""
         if len(self.following) + len(self.opening) > MAX_SEGMENTS or self.chars > MAX_CHARS:
             self.opening.clear()
+            self.endings.clear()
             self.following.clear()
             self.chars = 0
         parts = [self.split(t) for t in texts]
@@ -96,10 +113,11 @@ def id_coder(tokenizer_path: str) -> SegmentCoder:
 
     A space before a visible character opens that word's first token, so a
     text is cut before the spaces that stand between two visible characters.
+    Punctuation after a letter or digit opens a token as well, but for
+    apostrophes and the characters of special tokens.
     """
     if ("ids", tokenizer_path) not in _CODERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        import numpy as np
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -107,10 +125,12 @@ def id_coder(tokenizer_path: str) -> SegmentCoder:
         def ids(segments: list[str], first: bool) -> list[bytes]:
             out: list[bytes] = []
             for batch in _byte_balanced(segments if first else [" " + s for s in segments]):
-                out += [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+                out += [pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
             return out
 
-        _CODERS["ids", tokenizer_path] = SegmentCoder(ids, re.compile(r"^ | $| \s|\s "), re.compile(r"(?<=\S) (?=\S)"))
+        _CODERS["ids", tokenizer_path] = SegmentCoder(
+            ids, re.compile(r"^ | $| \s|\s "), re.compile(r"(?<=\S) (?=\S)"), re.compile(r"(?<=[^\W_])[,.;:!?*$%&#]+$")
+        )
     return _CODERS["ids", tokenizer_path]
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wirelens.llm.segments import id_coder
 from wirelens.llm.tables import by_bytes, documents, map_batches
+from wirelens.operators.joins import join_lookup
 from wirelens.session import job_dir
 
 #: One bits of the upper half between two stored positions.
@@ -149,7 +150,7 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
                     ["doc_id", "start", "ids"],
                 )
 
-    return map_batches(stored.join(parts, "part"), texts, "doc_id bigint, start bigint, ids binary")
+    return map_batches(join_lookup(stored, parts, "part"), texts, "doc_id bigint, start bigint, ids binary")
 
 
 def stored_token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
