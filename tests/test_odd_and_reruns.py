@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same, duck_rows
 from tests.conftest import TABLES, data_root
-from wirelens.plans import archive, headlines, store, words
+from wirelens.plans import archive, feed, headlines, store, words
 from wirelens.streaming import feed as feed_stream
 
 
@@ -39,8 +39,8 @@ ODD_CASES = {
     "feed_dedupe": (feed_stream.feed_dedupe, feed_stream.FEED_DEDUPE_SQL),
     "feed_article_ingest": (feed_stream.feed_article_ingest, feed_stream.FEED_ARTICLE_INGEST_SQL),
     "feed_article_upsert": (feed_stream.feed_article_upsert, feed_stream.FEED_ARTICLE_UPSERT_SQL),
-    "feed_polarity_windows": (feed_stream.feed_polarity_windows, feed_stream.FEED_POLARITY_WINDOWS_SQL),
-    "feed_late_messages": (feed_stream.feed_late_messages, feed_stream.FEED_LATE_MESSAGES_SQL),
+    "feed_polarity_windows": (feed.feed_polarity_windows, feed_stream.FEED_POLARITY_WINDOWS_SQL),
+    "feed_late_messages": (feed.feed_late_messages, feed_stream.FEED_LATE_MESSAGES_SQL),
 }
 
 

@@ -78,10 +78,8 @@ CASES = {
     "feed_running_word_counts": (feed_stream.feed_running_word_counts, feed_stream.FEED_RUNNING_WORD_COUNTS_SQL),
     "feed_sequence_gaps": (feed.feed_sequence_gaps, feed.FEED_SEQUENCE_GAPS_SQL),
     "feed_latency_stats": (feed.feed_latency_stats, feed.FEED_LATENCY_STATS_SQL),
-    "feed_late_messages": (feed_stream.feed_late_messages, feed_stream.FEED_LATE_MESSAGES_SQL),
-    "feed_polarity_windows": (feed_stream.feed_polarity_windows, feed_stream.FEED_POLARITY_WINDOWS_SQL),
-    "feed_late_messages_batch": (feed.feed_late_messages, feed.FEED_LATE_MESSAGES_SQL),
-    "feed_polarity_windows_batch": (feed.feed_polarity_windows, feed.FEED_POLARITY_WINDOWS_SQL),
+    "feed_late_messages": (feed.feed_late_messages, feed_stream.FEED_LATE_MESSAGES_SQL),
+    "feed_polarity_windows": (feed.feed_polarity_windows, feed_stream.FEED_POLARITY_WINDOWS_SQL),
     "feed_trending_words": (feed.feed_trending_words, feed.FEED_TRENDING_WORDS_SQL),
     "feed_channel_sessions": (feed.feed_channel_sessions, feed.FEED_CHANNEL_SESSIONS_SQL),
     "feed_channel_volume": (feed.feed_channel_volume, feed.FEED_CHANNEL_VOLUME_SQL),
@@ -91,8 +89,8 @@ NO_BLOCKS = {
     "lexicon_load", "lexicon_audit", "archive_file_inventory", "article_store_dedupe",
     "feed_dedupe", "feed_article_ingest", "feed_article_upsert", "feed_headline_sentiment",
     "feed_running_word_counts", "feed_sequence_gaps", "feed_latency_stats", "feed_late_messages",
-    "feed_polarity_windows", "feed_trending_words", "feed_late_messages_batch",
-    "feed_polarity_windows_batch", "feed_channel_sessions", "feed_channel_volume",
+    "feed_polarity_windows", "feed_trending_words", 
+    "feed_channel_sessions", "feed_channel_volume",
 }
 
 

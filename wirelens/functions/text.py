@@ -71,9 +71,9 @@ def attribute(c: Column | str, name: str) -> Column:
 
 
 def numeric_attribute(c: Column | str, name: str) -> Column:
-    """An attribute made of digits only, as BIGINT; null if absent or not digits."""
+    """An attribute made of digits only, as BIGINT; null if absent, not digits or out of range."""
     v = attribute(c, name)
-    return F.when(v.rlike(r"^[0-9]{1,18}\z"), v.cast("bigint"))
+    return F.when(v.rlike(r"^[0-9]+\z"), v.try_cast("bigint"))
 
 
 def codes(c: Column | str, section: str) -> Column:

@@ -438,8 +438,8 @@ ARTICLE_INGEST_SQL = (
 RECORD_META_SQL = r"""
 meta AS (
   SELECT source_file, news_no, closed, record,
-    CASE WHEN regexp_matches(split_part(record, '>', 1), '\bNEWID="[0-9]{1,18}"')
-         THEN CAST(regexp_extract(split_part(record, '>', 1), '\bNEWID="([0-9]{1,18})"', 1) AS BIGINT) END AS newid,
+    CASE WHEN regexp_matches(split_part(record, '>', 1), '\bNEWID="[0-9]+"')
+         THEN TRY_CAST(regexp_extract(split_part(record, '>', 1), '\bNEWID="([0-9]+)"', 1) AS BIGINT) END AS newid,
     CASE WHEN regexp_matches(split_part(record, '>', 1), '\bSPLIT="[^"]*"')
          THEN regexp_extract(split_part(record, '>', 1), '\bSPLIT="([^"]*)"', 1) END AS split,
     CASE WHEN strpos(record, '<TOPICS>') > 0 AND strpos(record, '</TOPICS>') > strpos(record, '<TOPICS>')

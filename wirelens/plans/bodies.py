@@ -137,7 +137,7 @@ def export_articles_by_day(
     arts = article_table(spark, tables_dir, block_lines).select(
         *KEY, utc_date("story_time").alias("day"), "title", "body"
     )
-    versioned.write_table(arts.repartition("day"), out_dir, partition_by="day")
+    versioned.write_table(arts.hint("rebalance", "day"), out_dir, partition_by="day")
     return out_dir
 
 
@@ -148,7 +148,9 @@ def article_export_by_day(
     path = export_articles_by_day(
         spark, tables_dir, f"{job_dir(spark, 'article_export_by_day')}/articles", block_lines
     )
-    t = versioned.read_table(spark, path, partition_by="day")
+    t = versioned.read_table(
+        spark, path, partition_by="day", schema="source_file string, news_no int, day date, title string, body string"
+    )
     return t.select(*KEY, F.col("day").cast("date"), "title", "body")
 
 
@@ -173,6 +175,8 @@ def sampled_polarity_share(
     """Polarity shares estimated from a Bernoulli sample of the scored headlines."""
     s = scored_headlines(spark, tables_dir, block_lines).select("polarity")
     sample = s.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if sample.isEmpty():  # too few headlines to sample
+        sample = s
     counts = sample.groupBy("polarity").agg(F.count("*").alias("_n"))
     labels = spark.createDataFrame([("Positive",), ("Negative",), ("Neutral",)], "polarity string")
     x = labels.join(counts, "polarity", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))

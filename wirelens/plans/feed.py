@@ -90,9 +90,9 @@ def _on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages arriving more than six hours after their story time.
 
-    Batch form over the de-duplicated message table; the streaming job
-    :func:`wirelens.streaming.feed.feed_late_messages` produces the same rows
-    as the side output of the hourly windows.
+    The side output of :func:`feed_polarity_windows`. Both read the message
+    table that the de-duplicating stream keeps, so an earlier arrival that is
+    delivered in a later batch corrects them.
     """
     m = _timed(spark, tables_dir).where(_delay_us() > LATE_AFTER_HOURS * _HOUR_US)
     return m.select(
@@ -101,11 +101,7 @@ def feed_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_polarity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly headline counts by polarity, by story time, late messages left out.
-
-    Batch form over the de-duplicated message table; the streaming job is
-    :func:`wirelens.streaming.feed.feed_polarity_windows`.
-    """
+    """Hourly headline counts by polarity, by story time, late messages left out."""
     h = feed_headlines(_on_time(spark, tables_dir)).where(F.col("title") != "")
     s = sent.score(h.select("msg_id", "title"), lexicon_load(spark, tables_dir), key=("msg_id",))
     x = h.select("msg_id", utc_floor("story_time", 3600).alias("window_start")).join(s, "msg_id")

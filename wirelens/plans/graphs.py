@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,7 +105,6 @@ def keyword_rank(
     top: int = 100,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_rounds: int = 200,
 ) -> DataFrame:
     """Top body words by weighted PageRank on the word-adjacency graph.
 
@@ -131,7 +132,7 @@ def keyword_rank(
         return spark.createDataFrame([], "rank int, word string, score double")
     base = (1.0 - damping) / v
     scores = nodes.select("word", F.lit(1.0 / v).alias("score"))
-    for _ in range(max_rounds):
+    while True:
         nxt = (
             trans.join(scores.withColumnRenamed("word", "u"), "u")
             .groupBy(F.col("w").alias("word"))
@@ -153,7 +154,6 @@ def lexicon_expansion(
     spark: SparkSession,
     tables_dir: str,
     block_lines: int = DEFAULT_BLOCK_LINES,
-    rounds: int = 2,
     min_support: int = 2,
     min_score: float = 0.5,
 ) -> DataFrame:
@@ -161,7 +161,7 @@ def lexicon_expansion(
 
     A word outside the lexicon scores the co-occurrence-weighted mean sign of
     its labelled neighbours; words with enough support and a clear sign join
-    the labelled set, and the step repeats. Output: ``word, polarity, score,
+    the labelled set, and the step repeats until it adds no word. Output: ``word, polarity, score,
     support, round`` for the added words.
     """
     pairs = headline_word_cooccurrence(spark, tables_dir, block_lines)
@@ -172,7 +172,7 @@ def lexicon_expansion(
         F.col("word").alias("n"), F.col("weight").cast("double").alias("sign"), F.lit(0).alias("round")
     )
     added = None
-    for r in range(1, rounds + 1):
+    for r in itertools.count(1):
         x = nb.join(labelled.select("n", "sign"), "n").join(
             labelled.select(F.col("n").alias("w")), "w", "left_anti"
         )
@@ -188,7 +188,8 @@ def lexicon_expansion(
             F.lit(r).alias("round"),
         ).checkpoint()
         added = new if added is None else added.unionByName(new)
+        if new.isEmpty():
+            return added
         labelled = labelled.unionByName(
             new.select(F.col("word").alias("n"), F.signum("score").alias("sign"), "round")
         )
-    return added

@@ -20,6 +20,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     """Read one Parquet table, keeping only ``columns`` when given."""
     df = spark.read.parquet(table_path(tables_dir, name))
