@@ -11,8 +11,8 @@ reaches a threshold. The search is a grouped prefix join:
 * Groups that share prefix shingles are candidates if they share enough of
   them; the texts of their documents decide.
 
-A first pass links each group only to the neighbour it shares most with, which
-joins most families of near copies at once. The second, complete pass then
+A few first passes link each group only to one well-connected neighbour, which
+joins most families of near copies. The last, complete pass then
 looks only at pairs that are still apart.
 """
 
@@ -33,6 +33,8 @@ from wirelens.operators.similarity import connected_components
 SHINGLE = 5
 #: Shared shingles that the global order knows the frequency of, at most. It affects speed alone.
 COMMON_SHINGLES = 1 << 18
+#: Passes that join families through hubs before the complete one. They affect speed alone.
+HUB_ROUNDS = 2
 _LOWER = bytes(range(256)).lower()
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -160,66 +162,75 @@ def link_near_duplicates(texts: DataFrame, percent: int = 75, common_shingles: i
     enough = F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent)) - F.greatest(behind("na"), behind("nb"))
     sizes_fit = "100 * na >= {0} * nb and 100 * nb >= {0} * na".format(percent)
 
-    star = shared.where("id != first_id").groupBy(F.col("first_id").alias("a"), F.col("id").alias("b")).agg(
-        F.count("*").alias("common"), F.min("first_n").alias("na"), F.min("n").alias("nb")
+    # The text that a family's copies stem from shares most of its shingles, so it makes the best
+    # first hub. Copies that are too far from it may be close to one of the others.
+    shared = staged(shared.join(shared.groupBy("id").agg(F.count("*").alias("degree")), "id"), "ranked_shingles")
+    links, placed = None, _between_families(shared, None)
+    for turn in range(HUB_ROUNDS):
+        rank = F.xxhash64("id", F.lit(turn)) if turn else F.col("degree")
+        hubs = placed.groupBy("shingle").agg(F.max(F.struct(rank.alias("rank"), "id", "n", "component")).alias("hub"))
+        star = placed.join(hubs, "shingle").where("component != hub.component")
+        star = star.groupBy(F.col("hub.id").alias("a"), F.col("id").alias("b")).agg(
+            F.count("*").alias("common"), F.min("hub.n").alias("na"), F.min("n").alias("nb")
+        )
+        # Other hubs may hold some of the shingles that the two share, so half of them is enough here.
+        star = star.where(sizes_fit).where(2 * F.col("common") >= enough)
+        nearest = star.groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a")).select("a", "b")
+        found = _verified(nearest, rows, percent)
+        links = found if links is None else links.unionByName(found)
+        families = connected_components(texts.sparkSession, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        placed = _between_families(shared, staged(families, "families"))
+
+    # Whole families are compared first. Two members share no more shingles than their families do.
+    held = placed.groupBy("shingle", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    whole = lambda s: held.select("shingle", F.col("component").alias(f"c{s}"), F.col("low").alias(f"low{s}"), F.col("high").alias(f"high{s}"))
+    met = whole("a").join(whole("b"), "shingle").where(f"ca < cb and 100 * higha >= {percent} * lowb and 100 * highb >= {percent} * lowa")
+    met = met.groupBy("ca", "cb").agg(
+        F.count("*").alias("common"), *(F.min(f"low{s}").alias(f"low{s}") for s in "ab"), *(F.max(f"high{s}").alias(f"high{s}") for s in "ab")
     )
-    star = star.where(sizes_fit).where(F.col("common") >= enough)
-    nearest = star.groupBy("b").agg(F.max_by("a", F.struct("common", -F.col("a"))).alias("a")).select("a", "b")
-    links = _verified(nearest, rows, percent)
-    joined = connected_components(texts.sparkSession, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    joined = staged(joined, "families")
-
-    placed = shared.select("shingle", "id", "n").join(joined.withColumnRenamed("node", "id"), "id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "id"))
-    # Shingles within one family have nothing left to find.
-    spread = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = staged(placed.join(spread.select("shingle"), "shingle"), "shingles_between_families")
+    least = F.ceil(percent * (F.col("lowa") + F.col("lowb")) / (100 + percent)) - F.greatest(behind("higha"), behind("highb"))
+    met = staged(met.where(F.col("common") >= least).select("ca", "cb"), "family_pairs")
     side = lambda s: placed.select("shingle", F.col("id").alias(s), F.col("n").alias(f"n{s}"), F.col("component").alias(f"c{s}"))
-    apart = side("a").join(side("b"), "shingle").where("a < b and ca != cb").where(sizes_fit)
+    apart = side("a").join(met, "ca").join(side("b"), ["shingle", "cb"]).where(sizes_fit)
     apart = apart.groupBy("a", "b").agg(F.count("*").alias("common"), F.min("na").alias("na"), F.min("nb").alias("nb"))
     more = _verified(apart.where(F.col("common") >= enough).select("a", "b"), rows, percent)
 
     edges = links.unionByName(more).unionByName(copies.select(F.col("head").alias("a"), F.col("id").alias("b")))
-    whole = connected_components(texts.sparkSession, edges.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    return described.join(whole.withColumnRenamed("node", "id"), "id", "left").select(
+    components = connected_components(texts.sparkSession, edges.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return described.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
 
 
+def _between_families(shared: DataFrame, families: DataFrame | None) -> DataFrame:
+    """Postings with their ``component``, without the shingles that only one family holds."""
+    if families is None:
+        return shared.withColumn("component", F.col("id"))
+    placed = shared.join(families.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    spread = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return staged(placed.join(spread.select("shingle"), "shingle"), "shingles_between_families")
+
+
 def _shared_postings(postings: DataFrame) -> DataFrame:
-    """Postings of shingles with several groups, each with the smallest group (by size, then id) of its shingle.
+    """Postings of the shingles that several groups hold.
 
-    Tasks read sorted postings as a stream and remember one shingle at a time.
+    Tasks read sorted postings as a stream and remember one row at a time.
     """
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, head = None, None  # the last row, which the next batch may continue; the first row of its shingle
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, joined = None, False  # the last row, and whether it shares its shingle with the row before
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = np.stack([batch.column(c).to_numpy() for c in ("shingle", "n", "id")], 1)
-            if held is not None:
-                rows = np.concatenate([held, rows])
-            new = np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]])
-            starts = np.flatnonzero(new)
-            first = rows[starts[np.cumsum(new) - 1]]
-            goes_on = head is not None and head[0] == rows[0, 0]
-            if goes_on:
-                first[: starts[1] if len(starts) > 1 else len(rows)] = head
-            alone = new & np.append(new[1:], True)
-            alone[0] &= not (goes_on and (head != rows[0]).any())
-            alone[-1] = False
-            held, head = rows[-1:], first[-1]
-            yield emit(rows[:-1][~alone[:-1]], first[:-1][~alone[:-1]])
-        if held is not None and (head != held[0]).any():
-            yield emit(held, head[None])
-
-    def emit(rows: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
-        columns = [rows[:, 0], rows[:, 2], rows[:, 1], first[:, 2], first[:, 1]]
-        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["shingle", "id", "n", "first_id", "first_n"])
-
-    ordered = postings.repartition("shingle").sortWithinPartitions("shingle", "n", "id")
-    return map_batches(ordered, runs, "shingle bigint, id bigint, n bigint, first_id bigint, first_n bigint")
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+            same = np.diff(rows.column("shingle").to_numpy()) == 0
+            keep = np.concatenate([[joined], same]) | np.append(same, False)
+            yield rows.slice(0, len(keep) - 1).filter(pa.array(keep[:-1]))
+            held, joined = rows.slice(len(keep) - 1), bool(same[-1]) if len(same) else joined
+        if joined:
+            yield held
+
+    return map_batches(postings.repartition("shingle").sortWithinPartitions("shingle"), shared, "shingle bigint, id bigint, n bigint")
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
