@@ -7,6 +7,7 @@ are compared from the roots down, and only branches that differ are followed.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ FANOUT = 16
 
 
 def write_warc(pages: DataFrame, path: str, date: str, records_per_file: int = 20_000) -> None:
-    """Write ``page_id, url, html`` as uncompressed WARC 1.1 ``resource`` records, in the order of the input.
+    """Write ``page_id, url, html`` as gzipped WARC 1.1 ``resource`` records, in the order of the input.
 
     A null URL leaves out the target; null HTML is an empty block. ``date`` is
     the crawl's time, such as ``2025-03-01T00:00:00Z``.
@@ -35,11 +36,12 @@ def write_warc(pages: DataFrame, path: str, date: str, records_per_file: int = 2
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body,
     )
     # Two line ends close a record, so they are the writer's separator.
-    pages.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(path)
+    pages.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(path, compression="gzip")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of uncompressed WARC files: ``archive, offset, length, record_id, sha256`` (of the whole record).
+    """Records of WARC files, plain or gzipped: ``archive, offset, length, record_id, sha256`` (of the whole record).
+    Offsets count unpacked bytes.
 
     ``archive`` is the file's name without the run id that Spark puts into it,
     so replicas written by separate runs pair up. One task reads a whole file,
@@ -54,8 +56,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, content in zip(batch.column("archive"), batch.column("content"), strict=True):
-                data = content.as_buffer()
-                rows = [(archive.as_py(), *r) for r in parse_records(memoryview(data))]
+                data = content.as_buffer().to_pybytes()
+                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+                rows = [(archive.as_py(), *r) for r in parse_records(data)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], schema=schema)
 
@@ -63,19 +66,19 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return map_batches(files.select(name.alias("archive"), "content"), records, "archive string, offset bigint, length bigint, record_id string, sha256 string")
 
 
-def parse_records(data: memoryview) -> Iterator[tuple[int, int, str | None, str]]:
+def parse_records(data: bytes) -> Iterator[tuple[int, int, str | None, str]]:
     """``offset, length, record id, sha256`` of each record of an archive."""
-    at, whole = 0, data.obj if isinstance(data.obj, bytes) else bytes(data)
-    while at < len(whole):
-        head_end = whole.find(b"\r\n\r\n", at)
-        head = whole[at:head_end].decode("utf-8", "replace").split("\r\n") if head_end > 0 else [""]
+    at = 0
+    while at < len(data):
+        head_end = data.find(b"\r\n\r\n", at)
+        head = data[at:head_end].decode("utf-8", "replace").split("\r\n") if head_end > 0 else [""]
         fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head[1:])}
         size = fields.get("content-length", "")
         if head[0].startswith("WARC/") and size.isdecimal():
-            end = min(len(whole), head_end + 4 + int(size) + 4)
+            end = min(len(data), head_end + 4 + int(size) + 4)
         else:
-            end = whole.find(b"\r\n\r\nWARC/", at)
-            end = end + 4 if end >= 0 else len(whole)
+            end = data.find(b"\r\n\r\nWARC/", at)
+            end = end + 4 if end >= 0 else len(data)
             fields = {}
         yield at, end - at, fields.get("warc-record-id"), hashlib.sha256(data[at:end]).hexdigest()
         at = end
