@@ -36,6 +36,15 @@ def test_earlier_arrival_in_a_later_batch_corrects_lateness(spark, sf01):
     assert counts == [(1, 0), (0, 1)]
 
 
+def test_equal_arrivals_take_the_smallest_channel_then_payload(spark):
+    tables = tempfile.mkdtemp(prefix="wirelens-ties-")
+    rows = [(1, "b", 1, None), (1, "a", 2, "y"), (1, "a", 2, None), (2, None, 9, "x"), (2, "a", 1, "x")]
+    feed_rows = spark.createDataFrame(rows, "msg_id long, channel string, seq_no long, payload string")
+    feed_rows.withColumn("received_at", F.lit("2025-03-01").cast("timestamp")).write.parquet(os.path.join(tables, "wire_feed.parquet"))
+    got = feed_stream.feed_dedupe(spark, tables).orderBy("msg_id").select("channel", "seq_no", "payload", "deliveries")
+    assert [tuple(r) for r in got.collect()] == [("a", 2, None, 3), (None, 9, "x", 2)]
+
+
 def test_ids_of_19_digits_are_kept_and_longer_ones_are_null(spark):
     rows = spark.createDataFrame([('<STORY NEWID="1234567890123456789">',), ('<STORY NEWID="99999999999999999999">',)], "r string")
     assert [r[0] for r in rows.select(numeric_attribute("r", "NEWID")).collect()] == [1234567890123456789, None]
