@@ -175,6 +175,33 @@ def test_near_duplicates(docs, rows):
     assert got == {i: (len(s), parent[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("hub_rounds", [1, 2])
+def test_families_of_copies_of_copies(spark, monkeypatch, hub_rounds):
+    """Chains of made-up texts that differ ever more, so that families touch at their edges only."""
+    monkeypatch.setattr(near_duplicates, "HUB_ROUNDS", hub_rounds)
+    rng, texts = random.Random(7), []
+    passage = [f"p{i}" for i in range(60)]
+    for family in range(6):
+        words = [f"f{family}w{i}" for i in range(140)] + passage
+        for _ in range(25):
+            texts.append(" ".join(words))
+            if rng.random() < 0.5:
+                words = list(words)
+            for at in rng.sample(range(200), rng.choice([1, 2, 4, 6])):
+                words[at] = f"c{rng.randrange(10**6)}"
+    rng.shuffle(texts)
+    sets = [set(near_duplicates.shingles(t)) for t in texts]
+    parent = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and parent[a] != parent[b]:
+                low, high = sorted((parent[a], parent[b]))
+                parent = [low if p == high else p for p in parent]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.link_near_duplicates(docs).collect()}
+    assert len(set(parent)) > 6 and got == dict(enumerate(parent))
+
+
 def test_benchmark_passages(spark, docs, rows):
     words = {i: decontamination.words(t or "") for i, t in rows}
     passage = b" ".join(words[5][20:50]).decode()
