@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 
 
@@ -14,7 +15,7 @@ def _norm(v):
         if math.isnan(v):
             return "∅"
         return f"{v:.9g}"
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return repr([_norm(x) for x in list(v)])
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize(None) if v.tzinfo else v

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["wire_lines", "wire_feed", "article_store", "lexicon_lines", "stop_words"]
+TABLES = ["wire_lines", "wire_feed", "article_store", "lexicon_lines", "stop_words", "filed_lines", "gazetteer"]
 
 
 def data_root() -> str:

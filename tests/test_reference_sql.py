@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck_rows
-from wirelens.plans import archive, bodies, feed, headlines, store, words
+from wirelens.plans import archive, bodies, feed, headers, headlines, store, words
 from wirelens.streaming import feed as feed_stream
 
 BLOCK = 700
@@ -58,6 +58,7 @@ CASES = {
     "vocabulary_growth": (bodies.vocabulary_growth, bodies.VOCABULARY_GROWTH_SQL),
     "body_sentiment": (bodies.body_sentiment, bodies.BODY_SENTIMENT_SQL),
     "article_export_by_day": (bodies.article_export_by_day, bodies.ARTICLE_EXPORT_BY_DAY_SQL),
+    "article_word_index": (bodies.article_word_index, bodies.ARTICLE_WORD_INDEX_SQL),
     "word_counts": (words.word_counts, words.WORD_COUNTS_SQL),
     "hapax_words": (words.hapax_words, words.HAPAX_WORDS_SQL),
     "word_statistics": (words.word_statistics, words.WORD_STATISTICS_SQL),
@@ -71,6 +72,10 @@ CASES = {
     "words_unique_to_file": (words.words_unique_to_file, words.WORDS_UNIQUE_TO_FILE_SQL),
     "article_store_dedupe": (store.article_store_dedupe, store.ARTICLE_STORE_DEDUPE_SQL),
     "article_store_upsert": (store.article_store_upsert, store.ARTICLE_STORE_UPSERT_SQL),
+    "article_store_history": (store.article_store_history, store.ARTICLE_STORE_HISTORY_SQL),
+    "company_sentiment": (headlines.company_sentiment, headlines.COMPANY_SENTIMENT_SQL),
+    "dateline_places": (headers.dateline_places, headers.DATELINE_PLACES_SQL),
+    "feed_archive_reconciliation": (headers.feed_archive_reconciliation, headers.FEED_ARCHIVE_RECONCILIATION_SQL),
     "feed_dedupe": (feed_stream.feed_dedupe, feed_stream.FEED_DEDUPE_SQL),
     "feed_article_ingest": (feed_stream.feed_article_ingest, feed_stream.FEED_ARTICLE_INGEST_SQL),
     "feed_article_upsert": (feed_stream.feed_article_upsert, feed_stream.FEED_ARTICLE_UPSERT_SQL),
@@ -86,7 +91,7 @@ CASES = {
 }
 
 NO_BLOCKS = {
-    "lexicon_load", "lexicon_audit", "archive_file_inventory", "article_store_dedupe",
+    "lexicon_load", "lexicon_audit", "archive_file_inventory", "article_store_dedupe", "article_store_history",
     "feed_dedupe", "feed_article_ingest", "feed_article_upsert", "feed_headline_sentiment",
     "feed_running_word_counts", "feed_sequence_gaps", "feed_latency_stats", "feed_late_messages",
     "feed_polarity_windows", "feed_trending_words", 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wirelens.functions.text import corpus_words, utc_date
+from wirelens.functions.text import corpus_words, headline_tokens, utc_date
 from wirelens.operators import sentiment as sent
 from wirelens.operators.joins import join_derived, join_lookup
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
@@ -184,6 +184,35 @@ def sampled_polarity_share(
     return x.select("polarity", (F.col("_n") / total).alias("est_share"))
 
 
+def word_positions(articles: DataFrame) -> DataFrame:
+    """``word, source_file, news_no, field, positions`` of the titles and bodies of articles.
+
+    Stop words and one-letter words stay, so phrases can be found as words at
+    consecutive positions.
+    """
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in ("title", "body")])
+    texts = articles.select(*KEY, F.explode(fields).alias("_f")).select(*KEY, "_f.field", "_f.text")
+    words = F.filter(headline_tokens("text"), lambda w: w != "")
+    found = texts.select(*KEY, "field", F.posexplode(words).alias("_at", "word"))
+    return found.groupBy("word", *KEY, "field").agg(F.array_sort(F.collect_list(F.col("_at") + 1)).alias("positions"))
+
+
+def article_word_index(
+    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+) -> DataFrame:
+    """Publish a positional word index of all articles and return it.
+
+    The index is written in word order, so a filter on ``word`` reads only the
+    files and row groups that may hold it. A very common word spreads over
+    several files by article.
+    """
+    index = word_positions(article_table(spark, tables_dir, block_lines).select(*KEY, "title", "body"))
+    order = ["word", *KEY]
+    path = f"{job_dir(spark, 'article_word_index')}/index"
+    versioned.write_table(index.repartitionByRange(*order).sortWithinPartitions(*order), path)
+    return versioned.read_table(spark, path)
+
+
 # --- Reference SQL (DuckDB) --------------------------------------------------
 
 #: Ok articles, their kept body words (with position) and lexicon scores.
@@ -232,3 +261,16 @@ BODY_SENTIMENT_SQL = (
 ARTICLE_EXPORT_BY_DAY_SQL = (
     f"WITH {BODY_WORDS_SQL} SELECT source_file, news_no, CAST(story_time AS DATE) AS day, title, body FROM arts"
 )
+ARTICLE_WORD_INDEX_SQL = f"""
+WITH {ARCHIVE_FRAMES_SQL}, {RECORD_STATUS_SQL},
+texts AS (
+  SELECT source_file, news_no, 'title' AS field, title AS content FROM status WHERE status = 'ok'
+  UNION ALL SELECT source_file, news_no, 'body', body FROM status WHERE status = 'ok'),
+words AS (
+  SELECT source_file, news_no, field,
+         list_filter(list_transform(regexp_split_to_array(lower(content), '[ \\t\\n\\x0B\\f\\r]+'),
+                     lambda t: regexp_replace(t, '[^a-z]', '', 'g')), lambda t: t <> '') AS w
+  FROM texts),
+places AS (SELECT source_file, news_no, field, unnest(w) AS word, generate_subscripts(w, 1)::INTEGER AS pos FROM words)
+SELECT word, source_file, news_no, field, list(pos ORDER BY pos) AS positions FROM places GROUP BY ALL
+"""

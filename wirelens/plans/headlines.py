@@ -15,6 +15,7 @@ from wirelens.functions.text import (
     codes,
     headline_tokens,
     story_time,
+    strip_low,
     tag_field,
     utc_date,
 )
@@ -261,6 +262,30 @@ def polarity_place_topic_cube(
     return cube.select("place", "topic", "polarity", "headlines")
 
 
+def company_sentiment(
+    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+) -> DataFrame:
+    """How often stories mention each company, and how those stories' headlines score.
+
+    The wire marks a company as ``&lt;NAME>``, anywhere in a record. Mentions
+    are counted within their record, so only one row per story and company
+    reaches the aggregation.
+    """
+    rec = open_records(tables.wire_lines(spark, tables_dir), block_lines)
+    names = F.transform(F.regexp_extract_all("record", F.lit("&lt;([^<>&]+)>"), F.lit(1)), strip_low)
+    rec = rec.select(*KEY, tag_field("record", "TITLE").alias("title"), F.array_remove(names, "").alias("names"))
+    rec = rec.where((F.col("title") != "") & (F.size("names") > 0))
+    stories = sent.score(rec, lexicon_load(spark, tables_dir), carry=("names",))
+    each = stories.select("names", "score", "polarity", F.explode(F.array_distinct("names")).alias("company"))
+    mentions = F.size(F.filter("names", lambda name: name == F.col("company")))
+    return each.groupBy("company").agg(
+        F.count("*").alias("stories"),
+        F.sum(mentions).alias("mentions"),
+        F.avg("score").alias("avg_score"),
+        *[F.count_if(F.col("polarity") == p).alias(p.lower()) for p in ("Positive", "Negative", "Neutral")],
+    )
+
+
 # --- Reference SQL (DuckDB) --------------------------------------------------
 
 
@@ -386,3 +411,16 @@ SELECT list_name, word, 'repeated' AS issue, occurrences FROM per WHERE occurren
 UNION ALL SELECT list_name, word, 'in_both', occurrences FROM per WHERE word IN (SELECT word FROM both_lists)
 UNION ALL SELECT list_name, word, 'unreachable', occurrences FROM per WHERE NOT regexp_full_match(word, '[a-z]+')
 """
+COMPANY_SENTIMENT_SQL = rf"""
+WITH {HEADLINE_SCORES_SQL},
+m AS (
+  SELECT source_file, news_no,
+         unnest(list_transform(regexp_extract_all(record, '&lt;([^<>&]+)>', 1),
+                lambda c: regexp_replace(c, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))) AS company
+  FROM open_records),
+c AS (SELECT source_file, news_no, company, count(*) AS n FROM m WHERE company <> '' GROUP BY ALL)
+SELECT company, count(*)::BIGINT AS stories, sum(n)::BIGINT AS mentions, avg(score) AS avg_score,
+       count(*) FILTER (WHERE score > 0)::BIGINT AS positive, count(*) FILTER (WHERE score < 0)::BIGINT AS negative,
+       count(*) FILTER (WHERE score = 0)::BIGINT AS neutral
+FROM c JOIN scored USING (source_file, news_no) GROUP BY company
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
@@ -72,6 +72,32 @@ def article_store_upsert(
     return versioned.read_table(spark, path)
 
 
+def article_versions(store: DataFrame) -> DataFrame:
+    """The dated versions of each article, from the copies that load runs left.
+
+    Neighbouring copies with equal title and body form one version; a text
+    that comes back after a change starts a new one. An article has a copy per
+    load run, so its copies are ordered in one task, which spills if need be.
+    """
+    order = Window.partitionBy(*KEY).orderBy("loaded_at", "load_id", "body", "title")
+    text = F.struct("title", "body")
+    changed = (F.row_number().over(order) == 1) | ~F.lag(text).over(order).eqNullSafe(text)
+    copies = store.select(*KEY, *_ROW, changed.cast("int").alias("_new"))
+    copies = copies.withColumn("version", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    versions = copies.groupBy(*KEY, "version").agg(
+        F.first("title").alias("title"), F.first("body").alias("body"), F.min("loaded_at").alias("valid_from"), F.count("*").alias("copies")
+    )
+    ends = F.lead("valid_from").over(Window.partitionBy(*KEY).orderBy("version"))
+    return versions.select(*KEY, "version", "title", "body", "valid_from", ends.alias("valid_to"), "copies")
+
+
+def article_store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the version history of the article store and return it; a rerun replaces it."""
+    path = f"{job_dir(spark, 'article_store_history')}/versions"
+    versioned.write_table(article_versions(tables.article_store(spark, tables_dir)), path)
+    return versioned.read_table(spark, path)
+
+
 # --- Reference SQL (DuckDB) --------------------------------------------------
 
 _CURRENT_SQL = """
@@ -97,3 +123,15 @@ ARTICLE_STORE_UPSERT_SQL = (
     "WHEN c.title IS NOT DISTINCT FROM n.title AND c.body IS NOT DISTINCT FROM n.body THEN 'unchanged' "
     "ELSE 'updated' END AS origin FROM n FULL OUTER JOIN cur c USING (source_file, news_no)"
 )
+ARTICLE_STORE_HISTORY_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, news_no ORDER BY loaded_at, load_id, body NULLS FIRST, title NULLS FIRST) AS i
+  FROM article_store),
+c AS (
+  SELECT o.*, p.i IS NULL OR p.title IS DISTINCT FROM o.title OR p.body IS DISTINCT FROM o.body AS changed
+  FROM o LEFT JOIN o p ON p.source_file = o.source_file AND p.news_no = o.news_no AND p.i = o.i - 1),
+v AS (SELECT *, (count(*) FILTER (WHERE changed) OVER (PARTITION BY source_file, news_no ORDER BY i))::INTEGER AS version FROM c)
+SELECT source_file, news_no, version, any_value(title) AS title, any_value(body) AS body, min(loaded_at) AS valid_from,
+       lead(min(loaded_at)) OVER (PARTITION BY source_file, news_no ORDER BY version) AS valid_to, count(*)::BIGINT AS copies
+FROM v GROUP BY source_file, news_no, version
+"""

@@ -191,18 +191,19 @@ def approx_top_words(
     tables_dir: str,
     block_lines: int = DEFAULT_BLOCK_LINES,
     support: float = 0.0015,
+    tracked: int = 100_000,
 ) -> DataFrame:
     """Heavy hitters: words whose share of all kept words is at least ``support``.
 
-    Counts are combined per partition before the shuffle, so each task holds
-    one counter per distinct word it sees and spills beyond memory; the
-    threshold needs only the total, taken from the same counts.
+    One pass with a frequent-items sketch of at most ``tracked`` words, however
+    large the vocabulary; its counts are off by less than ``4 / tracked`` of all words.
     """
-    c = word_counts(spark, tables_dir, block_lines)
-    total = c.agg(F.sum("freq").alias("_n"))
-    x = c.join(F.broadcast(total), F.lit(True))
-    return x.where(F.col("freq") >= F.lit(support) * F.col("_n")).select(
-        "word", F.col("freq").cast("double").alias("est_freq")
+    w = archive_words(spark, tables_dir, block_lines)
+    # No more than 1 / support words can reach the threshold.
+    top = F.expr(f"approx_top_k(word, {int(2 / support)}, {tracked})")
+    found = w.agg(top.alias("_top"), F.count("word").alias("_n")).select("_n", F.explode("_top").alias("_t"))
+    return found.where(F.col("_t.count") >= F.lit(support) * F.col("_n")).select(
+        F.col("_t.item").alias("word"), F.col("_t.count").cast("double").alias("est_freq")
     )
 
 
