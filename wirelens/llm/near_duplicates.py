@@ -144,8 +144,10 @@ def link_near_duplicates(texts: DataFrame, percent: int = 75, common_shingles: i
             found = [shingles(t) for t in batch.column("text").to_pylist()]
             first = [_prefix(f, *sent.value, _prefix_size(len(f), percent)) if len(f) else f for f in found]
             held = np.array([len(f) for f in first])
-            columns = [np.concatenate(first).view(np.int64), np.repeat(batch.column("id").to_numpy(), held), np.repeat([len(f) for f in found], held)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "id", "n"])
+            n = np.repeat([len(f) for f in found], held)
+            left = n - np.concatenate([np.arange(k) for k in held])
+            columns = [np.concatenate(first).view(np.int64), np.repeat(batch.column("id").to_numpy(), held), n, left]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "id", "n", "left"])
 
     described = staged(map_batches(rows, describe, "id bigint, n bigint, group binary"), "shingle_groups")
     groups = described.where("n > 0 and id is not null").groupBy("n", "group").agg(F.min("id").alias("head"), F.count("*").alias("members"))
@@ -153,7 +155,8 @@ def link_near_duplicates(texts: DataFrame, percent: int = 75, common_shingles: i
     copies = staged(copies.distinct(), "copies")
     heads = join_lookup(rows.where("id is not null"), copies.select("id"), "id", "left_anti")
 
-    postings = map_batches(heads, post, "shingle bigint, id bigint, n bigint")
+    # ``left`` counts the shingles of a set from this one on, in the global order.
+    postings = map_batches(heads, post, "shingle bigint, id bigint, n bigint, left bigint")
     shared = staged(_shared_postings(postings), "shared_shingles")
 
     # Linked sets of sizes m and n share at least ceil(p (m + n) / (100 + p)) shingles. What the
@@ -181,19 +184,35 @@ def link_near_duplicates(texts: DataFrame, percent: int = 75, common_shingles: i
         families = connected_components(texts.sparkSession, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
         placed = _between_families(shared, staged(families, "families"))
 
-    # Whole families are compared first. Two members share no more shingles than their families do.
-    held = placed.groupBy("shingle", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    whole = lambda s: held.select("shingle", F.col("component").alias(f"c{s}"), F.col("low").alias(f"low{s}"), F.col("high").alias(f"high{s}"))
-    met = whole("a").join(whole("b"), "shingle").where(f"ca < cb and 100 * higha >= {percent} * lowb and 100 * highb >= {percent} * lowa")
-    met = met.groupBy("ca", "cb").agg(
-        F.count("*").alias("common"), *(F.min(f"low{s}").alias(f"low{s}") for s in "ab"), *(F.max(f"high{s}").alias(f"high{s}") for s in "ab")
+    # Whole families are compared first. The first shingle that two linked sets share has all others
+    # behind it, so both sets need enough shingles left from there on.
+    reach = (100 + percent) * F.col("left") - percent * F.col("n")
+    held = placed.groupBy("shingle", "component").agg(F.min("n").alias("low"), F.max(reach).alias("reach"))
+    whole = lambda s: held.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "low", "reach")))
+    met = whole("a").join(whole("b"), "shingle").where(
+        f"component_a < component_b and reach_a >= {percent} * low_b and reach_b >= {percent} * low_a"
     )
-    least = F.ceil(percent * (F.col("lowa") + F.col("lowb")) / (100 + percent)) - F.greatest(behind("higha"), behind("highb"))
-    met = staged(met.where(F.col("common") >= least).select("ca", "cb"), "family_pairs")
-    side = lambda s: placed.select("shingle", F.col("id").alias(s), F.col("n").alias(f"n{s}"), F.col("component").alias(f"c{s}"))
-    apart = side("a").join(met, "ca").join(side("b"), ["shingle", "cb"]).where(sizes_fit)
-    apart = apart.groupBy("a", "b").agg(F.count("*").alias("common"), F.min("na").alias("na"), F.min("nb").alias("nb"))
-    more = _verified(apart.where(F.col("common") >= enough).select("a", "b"), rows, percent)
+    met = staged(met.select("component_a", "component_b").distinct(), "family_pairs")
+
+    # Members of a family with equal size and equal shared shingles are compared as one group, then
+    # expanded. Groups are named by a hash; should two share a name, the texts still decide.
+    members = placed.groupBy("id", "n", "component").agg(F.array_sort(F.collect_list("shingle")).alias("held"))
+    members = staged(members.withColumn("group", F.xxhash64("component", "n", "held")), "family_members")
+    alike = members.select("group", "component", "n", "held").distinct()
+    side = lambda s: alike.select(*(F.col(c).alias(f"{c}{s}") for c in alike.columns))
+    # The family with fewer groups meets the pairs first.
+    sizes = alike.groupBy("component").agg(F.count("*").alias("groups"))
+    sized = lambda s: sizes.select(F.col("component").alias(f"component_{s}"), F.col("groups").alias(f"groups_{s}"))
+    pair = F.array("component_a", "component_b")
+    met = met.join(sized("a"), "component_a").join(sized("b"), "component_b")
+    met = met.select(F.when(F.col("groups_a") <= F.col("groups_b"), pair).otherwise(F.reverse(pair)).alias("pair"))
+    met = met.select(F.col("pair")[0].alias("componenta"), F.col("pair")[1].alias("componentb"))
+    few = side("a").join(met, "componenta")
+    common = F.size(F.array_intersect("helda", "heldb"))
+    apart = few.join(side("b"), "componentb").where(sizes_fit).where(common >= enough).select("groupa", "groupb")
+    expand = lambda s: members.select(F.col("group").alias(f"group{s}"), F.col("id").alias(s))
+    apart = apart.distinct().join(expand("a"), "groupa").join(expand("b"), "groupb").select("a", "b").distinct()
+    more = _verified(apart, rows, percent)
 
     edges = links.unionByName(more).unionByName(copies.select(F.col("head").alias("a"), F.col("id").alias("b")))
     components = connected_components(texts.sparkSession, edges.select(F.col("a").alias("src"), F.col("b").alias("dst")))
@@ -230,7 +249,7 @@ def _shared_postings(postings: DataFrame) -> DataFrame:
         if joined:
             yield held
 
-    return map_batches(postings.repartition("shingle").sortWithinPartitions("shingle"), shared, "shingle bigint, id bigint, n bigint")
+    return map_batches(postings.repartition("shingle").sortWithinPartitions("shingle"), shared, postings.schema)
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
