@@ -33,6 +33,8 @@ SESSION_GAP_MINUTES = 30
 #: Width of a sequence-number block when walking a channel's numbers in order.
 SEQ_BLOCK = 1 << 16
 _HOUR_US = 3_600_000_000
+#: Width of the delay ranges in which the delays of a channel and day are ordered.
+_DELAY_RANGE_US = 60_000_000
 
 
 def _timed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,15 +73,23 @@ def feed_sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_latency_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per channel and arrival day: messages and delay median, 95th percentile, maximum."""
+    """Per channel and arrival day: messages and delay median, 95th percentile, maximum.
+
+    The percentiles are exact. Equal delays are counted first, and running
+    counts go through ranges of delays, so no task orders a whole channel.
+    """
     m = _timed(spark, tables_dir).where(F.col("story_time").isNotNull())
-    m = m.select("channel", utc_date("arrival").alias("day"), (_delay_us() / F.lit(1e6)).alias("delay"))
-    return m.groupBy("channel", "day").agg(
-        F.count("*").alias("messages"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_delay"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").alias("p95_delay"),
-        F.max("delay").alias("max_delay"),
-    )
+    group = F.struct("channel", utc_date("arrival").alias("day"))
+    delays = m.select(group.alias("_group"), _delay_us().alias("_us")).groupBy("_group", "_us").agg(F.count("*").alias("_n"))
+    ranges = delays.withColumn("_range", F.floor(F.col("_us") / _DELAY_RANGE_US))
+    upto = running(ranges, "_n", "_before", group="_group", block="_range", order="_us")
+    upto = upto.join(delays.groupBy("_group").agg(F.sum("_n").alias("messages")), "_group")
+    reached = lambda percent: 100 * (F.col("_before") + F.col("_n")) >= percent * F.col("messages")
+    return upto.groupBy("_group", "messages").agg(
+        (F.min(F.when(reached(50), F.col("_us"))) / F.lit(1e6)).alias("median_delay"),
+        (F.min(F.when(reached(95), F.col("_us"))) / F.lit(1e6)).alias("p95_delay"),
+        (F.max("_us") / F.lit(1e6)).alias("max_delay"),
+    ).select("_group.channel", "_group.day", "messages", "median_delay", "p95_delay", "max_delay")
 
 
 def _on_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,15 +52,32 @@ def shingle_sets(
 def near_duplicate_articles(
     spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES, threshold: float = 0.9
 ) -> DataFrame:
-    """Every pair of articles whose shingle sets have Jaccard similarity >= 0.9."""
-    p = similar_pairs(shingle_sets(spark, tables_dir, block_lines), KEY, threshold)
-    return p.select(
-        F.col("a_source_file").alias("a_file"),
-        F.col("a_news_no").alias("a_news_no"),
-        F.col("b_source_file").alias("b_file"),
-        F.col("b_news_no").alias("b_news_no"),
+    """Every pair of articles whose shingle sets have Jaccard similarity >= 0.9.
+
+    The similarity join runs on distinct sets; its pairs are then expanded to
+    the articles that hold them, so copies add no candidates.
+    """
+    holders, distinct_sets = _distinct_sets(shingle_sets(spark, tables_dir, block_lines))
+    p = similar_pairs(distinct_sets, KEY, threshold).select(
+        F.struct(F.col("a_source_file").alias("f"), F.col("a_news_no").alias("n")).alias("rep_a"),
+        F.struct(F.col("b_source_file").alias("f"), F.col("b_news_no").alias("n")).alias("rep_b"),
         "jaccard",
     )
+    same = holders.where("node != rep").select(F.col("rep").alias("rep_a"), F.col("rep").alias("rep_b"), F.lit(1.0).alias("jaccard"))
+    side = lambda s: holders.select(F.col("rep").alias(f"rep_{s}"), F.col("node").alias(s))
+    pairs = p.unionByName(same.distinct()).join(side("a"), "rep_a").join(side("b"), "rep_b")
+    pairs = pairs.where("rep_a != rep_b or a < b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "jaccard")
+    return pairs.select(
+        F.col("a.f").alias("a_file"), F.col("a.n").alias("a_news_no"), F.col("b.f").alias("b_file"), F.col("b.n").alias("b_news_no"), "jaccard"
+    )
+
+
+def _distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, rep`` of every article, and the distinct sets under the smallest key that holds them."""
+    node = F.struct(F.col("source_file").alias("f"), F.col("news_no").alias("n"))
+    reps = sets.groupBy("elems").agg(F.min(node).alias("rep"))
+    holders = sets.join(reps, "elems").select(node.alias("node"), "rep")
+    return holders, reps.select(F.col("rep.f").alias("source_file"), F.col("rep.n").alias("news_no"), "elems")
 
 
 def near_duplicate_clusters(
@@ -73,13 +90,8 @@ def near_duplicate_clusters(
     costs one row per copy instead of a pair per two copies; the similarity
     join then runs on the distinct sets only.
     """
-    sets = shingle_sets(spark, tables_dir, block_lines)
-    node = F.struct(F.col("source_file").alias("f"), F.col("news_no").alias("n"))
-    reps = sets.groupBy("elems").agg(F.min(node).alias("rep"))
-    copies = sets.join(reps, "elems").select(node.alias("src"), F.col("rep").alias("dst")).where(
-        F.col("src") != F.col("dst")
-    )
-    distinct_sets = reps.select(F.col("rep.f").alias("source_file"), F.col("rep.n").alias("news_no"), "elems")
+    holders, distinct_sets = _distinct_sets(shingle_sets(spark, tables_dir, block_lines))
+    copies = holders.where("node != rep").select(F.col("node").alias("src"), F.col("rep").alias("dst"))
     p = similar_pairs(distinct_sets, KEY, threshold)
     near = p.select(
         F.struct(F.col("a_source_file").alias("f"), F.col("a_news_no").alias("n")).alias("src"),
