@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import hashlib
 import os
 import random
 import zlib
@@ -149,6 +151,46 @@ def test_damaged_record_is_located(spark, tmp_path):
     assert warc.audit_replicas(one, one).count() == 0
 
 
+@pytest.fixture(scope="module")
+def archive(spark, tmp_path_factory):
+    """A written archive of made-up pages: its bytes, and its records as read."""
+    path = tmp_path_factory.mktemp("warc") / "pages"
+    pages = spark.range(40).selectExpr("id page_id", "concat('http://a/', id) url", "repeat(sha2(string(id), 256), 9) html").coalesce(1)
+    warc.write_warc(pages, str(path), "2025-03-01T00:00:00Z")
+    (file,) = path.glob("part-*")
+    return file.read_bytes(), warc.read_warc(spark, str(path)).orderBy("offset").collect()
+
+
+def replica(spark, folder, data: bytes):
+    """Records of an archive that holds ``data``."""
+    folder.mkdir()
+    (folder / "part-00000-c000.txt").write_bytes(data)
+    return warc.read_warc(spark, str(folder))
+
+
+def test_damage_to_stored_bytes_is_located(spark, tmp_path, archive):
+    """Bytes of the written file are flipped on purpose, in neighbours too, and its end is cut off."""
+    data, records = archive
+    assert len(gzip.decompress(data).split(b"WARC/1.1")) == 41 and len(records) == 40
+    flipped = bytearray(data)
+    for k, at in ((0, 0), (7, 200), (8, 150), (20, records[20].length - 6)):
+        flipped[records[k].offset + at] ^= 4
+    one, two = replica(spark, tmp_path / "a", data), replica(spark, tmp_path / "b", bytes(flipped[:-30]))
+    found = {r.left_id: (r.status, r.right_id, r.right_sha256) for r in warc.audit_replicas(one, two).collect()}
+    stored = lambda k: bytes(flipped[:-30])[records[k].offset : records[k].offset + records[k].length]
+    assert found == {f"<urn:page:{k}>": ("changed", None, hashlib.sha256(stored(k)).hexdigest()) for k in (0, 7, 8, 20, 39)}
+
+
+def test_archives_packed_in_other_ways(archive):
+    """One stream for all records, members that cut records, and no packing give the same records."""
+    data, records = archive
+    plain = gzip.decompress(data)
+    cut = b"".join(gzip.compress(plain[k : k + 1000]) for k in range(0, len(plain), 1000))
+    for other in (plain, gzip.compress(plain), cut, data + bytes(9)):
+        assert [r[2:] for r in warc.stored_records(other)] == [(r.record_id, r.sha256) for r in records]
+    assert gzip.decompress(warc._pack(bytes(1 << 24)) + b"\0") == bytes(1 << 24)
+
+
 def test_quality_classifier_on_held_out_documents(spark):
     rng = random.Random(2)
     good = lambda: " ".join(rng.choices(["clear", "report", "market", "rose", "today"], k=30))

@@ -7,47 +7,71 @@ are compared from the roots down, and only branches that differ are followed.
 
 from __future__ import annotations
 
+import contextlib
 import gzip
 import hashlib
+import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelens.llm.tables import map_batches, staged
+from wirelens.llm.tables import by_bytes, map_batches, staged
 
 #: Bytes of an archive under one leaf of its tree, and children of each node above.
 LEAF_BYTES = 1 << 18
 FANOUT = 16
+#: How a gzip member begins, the zeros that may follow one, and packed bytes that are read at a time.
+_MEMBER, _PADDING, _STEP = b"\x1f\x8b\x08", re.compile(rb"\0*"), 1 << 14
 
 
 def write_warc(pages: DataFrame, path: str, date: str, records_per_file: int = 20_000) -> None:
-    """Write ``page_id, url, html`` as gzipped WARC 1.1 ``resource`` records, in the order of the input.
+    """Write ``page_id, url, html`` as WARC 1.1 ``resource`` records, in the order of the input.
 
-    A null URL leaves out the target; null HTML is an empty block. ``date`` is
-    the crawl's time, such as ``2025-03-01T00:00:00Z``.
+    Each record is a gzip member of its own, so damage to one leaves the others
+    readable. A null URL leaves out the target; null HTML is an empty block.
+    ``date`` is the crawl's time, such as ``2025-03-01T00:00:00Z``.
     """
     body = F.coalesce("html", F.lit(""))
     target = F.coalesce(F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", ""), F.lit("\r\n")), F.lit(""))
     record = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")),
         F.lit(f">\r\nWARC-Date: {date}\r\n"), target, F.lit("Content-Type: text/html\r\nContent-Length: "),
-        F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body,
+        F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"),
     )
-    # Two line ends close a record, so they are the writer's separator.
-    pages.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(path, compression="gzip")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "record"):
+            members = [_pack(record.as_buffer().to_pybytes()) for record in batch.column("record")]
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+
+    # The text writer ends each row with a separator; members end with a zero byte, which serves as one.
+    members = map_batches(pages.select(record.alias("record")), pack, "member binary").select(F.col("member").cast("string"))
+    members.write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path, compression="none")
+
+
+def _pack(record: bytes) -> bytes:
+    """A record as a gzip member, without the zero byte at its end.
+
+    The last byte is the highest of the record's size, so it is zero below
+    16 MB. An empty member follows a record for which it isn't.
+    """
+    member = gzip.compress(record, 6, mtime=0)
+    return (member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1]
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of WARC files, plain or gzipped: ``archive, offset, length, record_id, sha256`` (of the whole record).
-    Offsets count unpacked bytes.
-
-    ``archive`` is the file's name without the run id that Spark puts into it,
-    so replicas written by separate runs pair up. One task reads a whole file,
-    so files should stay within about a gigabyte. Bytes that are no record,
-    such as a damaged header, become one record without an id that reaches to
-    the next header.
+    """Records of WARC files, plain or gzipped: ``archive, offset, length, record_id, sha256`` (of the whole unpacked record).
+
+    ``offset`` and ``length`` tell which bytes of the file hold the record; records
+    that were packed together share them. ``archive`` is the file's name without
+    the run id that Spark puts into it, so replicas written by separate runs pair
+    up. One task reads a whole file, so files should stay within about a gigabyte.
+    Bytes that are no record, such as a damaged header, become one record without
+    an id that reaches to the next header. So does a gzip member that can't be
+    unpacked, with the hash of its stored bytes.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     files = files.where(~F.regexp_extract("path", "([^/]*)$", 1).startswith("_"))
@@ -56,16 +80,63 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, content in zip(batch.column("archive"), batch.column("content"), strict=True):
-                data = content.as_buffer().to_pybytes()
-                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
-                rows = [(archive.as_py(), *r) for r in parse_records(data)]
+                rows = [(archive.as_py(), *r) for r in stored_records(content.as_buffer().to_pybytes())]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], schema=schema)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
     schema = pa.schema([("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("record_id", pa.string()), ("sha256", pa.string())])
     return map_batches(files.select(name.alias("archive"), "content"), records, "archive string, offset bigint, length bigint, record_id string, sha256 string")
 
 
+def stored_records(data: bytes) -> Iterator[tuple[int, int, str | None, str]]:
+    """``offset, length, record id, sha256`` of each record of a file, plain or gzipped."""
+    if data.startswith(b"WARC/") or (data[:2] != _MEMBER[:2] and _next_member(data, 0) == len(data)):
+        yield from parse_records(data)
+        return
+    begin, end, held = 0, 0, []  # members that hold a record together, or several
+    for first, last, content in _members(data):
+        if held and (content is None or content.startswith(b"WARC/")):
+            yield from ((begin, end - begin, *r[2:]) for r in parse_records(b"".join(held)))
+            held = []
+        if content is None:
+            yield first, last - first, None, hashlib.sha256(data[first:last]).hexdigest()
+        elif content:
+            begin = begin if held else first
+            end = last
+            held.append(content)
+    yield from ((begin, end - begin, *r[2:]) for r in parse_records(b"".join(held)))
+
+
+def _members(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
+    """``first, end, content`` of each gzip member; a damaged one has no content and reaches to the next."""
+    view, at = memoryview(data), 0
+    while (at := _PADDING.match(data, at).end()) < len(data):
+        member, parts, end = zlib.decompressobj(31), [], at
+        try:
+            while not member.eof and end < len(data):
+                parts.append(member.decompress(view[end : end + _STEP]))
+                end = min(end + _STEP, len(data))
+        except zlib.error:
+            pass
+        if member.eof:
+            end -= len(member.unused_data)
+            yield at, end, b"".join(parts)
+        else:
+            end = _next_member(data, at + 1)
+            yield at, end, None
+        at = end
+
+
+def _next_member(data: bytes, at: int) -> int:
+    """Where the next gzip member that begins with a record's header starts, or the end of the data."""
+    while (at := data.find(_MEMBER, at)) >= 0:
+        with contextlib.suppress(zlib.error):
+            if zlib.decompressobj(31).decompress(data[at : at + _STEP], 5) == b"WARC/":
+                return at
+        at += 1
+    return len(data)
+
+
 def parse_records(data: bytes) -> Iterator[tuple[int, int, str | None, str]]:
     """``offset, length, record id, sha256`` of each record of an archive."""
     at = 0
