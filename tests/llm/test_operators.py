@@ -181,6 +181,20 @@ def test_damage_to_stored_bytes_is_located(spark, tmp_path, archive):
     assert found == {f"<urn:page:{k}>": ("changed", None, hashlib.sha256(stored(k)).hexdigest()) for k in (0, 7, 8, 20, 39)}
 
 
+def test_records_that_moved_are_not_damage(spark, tmp_path, archive):
+    """The made-up replica lacks one record, and has one more, one shorter and one twice."""
+    data, records = archive
+    members = [data[r.offset : r.offset + r.length] for r in records]
+    extra, short = (warc._pack(f"WARC/1.1\r\nWARC-Record-ID: <urn:page:{k}>\r\nContent-Length: 1\r\n\r\nx\r\n\r\n".encode()) + b"\0" for k in (99, 25))
+    other = [*members[:3], *members[4:15], extra, *members[15:25], short, *members[26:], members[30]]
+    one, two = replica(spark, tmp_path / "a", data), replica(spark, tmp_path / "b", b"".join(other))
+    page = "<urn:page:{}>".format
+    found = [(r.left_id, r.right_id, r.status) for r in warc.audit_replicas(one, two).collect()]
+    assert sorted(found, key=str) == sorted(
+        [(page(3), None, "only_left"), (None, page(99), "only_right"), (page(25), page(25), "changed"), (None, page(30), "only_right")], key=str
+    )
+
+
 def test_archives_packed_in_other_ways(archive):
     """One stream for all records, members that cut records, and no packing give the same records."""
     data, records = archive

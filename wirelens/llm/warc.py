@@ -175,8 +175,11 @@ def audit_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Both inputs are records as :func:`read_warc` gives them. Returns ``archive,
     offset, left_id, right_id, left_sha256, right_sha256, status``, with one row
-    for each offset at which the replicas don't hold the same record: status
-    ``changed``, ``only_left`` or ``only_right``. Equal replicas give no rows.
+    for each record without an equal one in the other replica's archive, wherever
+    it lies there: status ``changed``, ``only_left`` or ``only_right``. Changed
+    records have the same id or, if one is unreadable or replaced, the same
+    offset. ``offset`` is the left one where there is one. Equal replicas give no
+    rows.
     """
     left, right = staged(left, "warc_records"), staged(right, "warc_records")
     size = left.select("offset").unionByName(right.select("offset")).agg(F.max("offset")).first()[0] or 0
@@ -196,8 +199,28 @@ def audit_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
 
     def suspect(side: DataFrame, name: str) -> DataFrame:
         of = side.withColumn("node", F.floor(F.col("offset") / LEAF_BYTES)).join(differing, ["archive", "node"], "left_semi")
-        return of.select("archive", "offset", F.col("record_id").alias(f"{name}_id"), F.col("sha256").alias(f"{name}_sha256"))
+        return of.select("archive", F.struct("offset", "record_id", "sha256").alias(name))
+
+    found = suspect(left, "left").unionByName(suspect(right, "right"), allowMissingColumns=True)
+    either = lambda field: F.coalesce(f"left.{field}", f"right.{field}")
+    apart = F.col("left").isNull() | F.col("right").isNull()
+    # Equal records cancel out, those in the same place first. One that lacks a record before it has moved.
+    found = _paired(found, either("record_id"), either("sha256"), either("offset")).where(apart)
+    found = _paired(found, either("record_id"), either("sha256")).where(apart)
+    # The others pair up by id, or else by place, as damage may have hit the id.
+    unnamed = F.when(either("record_id").isNull(), F.struct("left", "right"))
+    found = _paired(found, either("record_id"), unnamed)
+    found = _paired(found, F.when(apart, either("offset")), F.when(~apart, F.struct("left", "right")))
+    status = F.when(F.col("left").isNull(), "only_right").when(F.col("right").isNull(), "only_left").otherwise("changed")
+    return found.select(
+        "archive", either("offset").alias("offset"), F.col("left.record_id").alias("left_id"), F.col("right.record_id").alias("right_id"),
+        F.col("left.sha256").alias("left_sha256"), F.col("right.sha256").alias("right_sha256"), status.alias("status"),
+    )
+
 
-    found = suspect(left, "left").join(suspect(right, "right"), ["archive", "offset"], "full")
-    status = F.when(F.col("left_sha256").isNull(), "only_right").when(F.col("right_sha256").isNull(), "only_left").otherwise("changed")
-    return found.where(~F.col("left_sha256").eqNullSafe(F.col("right_sha256"))).withColumn("status", status)
+def _paired(found: DataFrame, *keys: Column) -> DataFrame:
+    """Pair the ``left`` and ``right`` records of an archive that have equal keys, in their order; the rest stay single."""
+    sides = found.groupBy("archive", *(key.alias(f"key{i}") for i, key in enumerate(keys))).agg(
+        F.array_sort(F.collect_list("left")).alias("left"), F.array_sort(F.collect_list("right")).alias("right")
+    )
+    return sides.select("archive", F.explode(F.arrays_zip("left", "right")).alias("pair")).select("archive", "pair.left", "pair.right")
