@@ -127,8 +127,7 @@ def test_url_rules(spark):
     }
 
 
-def test_repeated_strings_are_removed(docs, rows):
-    got = {r.doc_id: r for r in repeated_spans.remove_repeats(docs).collect()}
+def check_removed(got, rows):
     seen = set()
     for i, text in rows:
         raw = (text or "").encode()
@@ -141,6 +140,32 @@ def test_repeated_strings_are_removed(docs, rows):
         assert sum(s.end - s.first for s in got[i].spans) == gone.sum()
 
 
+def test_repeated_strings_are_removed(docs, rows):
+    check_removed({r.doc_id: r for r in repeated_spans.remove_repeats(docs).collect()}, rows)
+
+
+def test_common_phrases_in_new_surroundings(spark, monkeypatch):
+    """Made-up templates of several lengths, more often than a task may compare; some share a few bytes around them."""
+    rng, limit = random.Random(3), 12
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    phrases = [letters(n) for n in (40, 70, 95, 99, 100, 160)] + ["ab" * 45]
+    near = [letters(n) for n in (3, 8, 30, 60)]
+    texts = ["".join(letters(rng.randint(0, 90)) + rng.choice(near) + p + rng.choice(near) for p in phrases) + letters(50) for _ in range(60)]
+    rows = list(enumerate(texts))
+    monkeypatch.setattr(repeated_spans, "STRETCHES", limit)
+    compared, plain = [], repeated_spans.map_batches
+
+    def watched(df, function, schema):
+        if function is repeated_spans._compare_stretches:
+            compared.append(df.groupBy("anchor").count().agg({"count": "max"}).first()[0])
+        return plain(df, function, schema)
+
+    monkeypatch.setattr(repeated_spans, "map_batches", watched)
+    got = {r.doc_id: r for r in repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    check_removed(got, rows)
+    assert len(compared) == 1 and compared[0] <= limit
+
+
 def test_damaged_record_is_located(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"http://a/{i}" if i else None, "x\r\n\r\nWARC/1.1" * i) for i in range(300)], "page_id int, url string, html string").coalesce(1)
     for name, changed in (("a", -1), ("b", 123)):

@@ -10,11 +10,15 @@ without sorting a suffix for each byte of the corpus:
 3. The different stretches of an anchor are brought together and their windows
    are sorted as suffixes: by multikey sorting to a shallow depth, and from
    there, where long common prefixes remain, by blind tries.
+
+A common phrase in ever new surroundings gives its anchor any number of
+different stretches. These are first cut into shorter ones, which only match
+where more bytes around the anchor agree as well; in the end, single windows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +34,11 @@ ANCHOR = 24
 SHALLOW = 16
 #: Bytes of one document that are hashed at a time; positions take 24 bits there.
 CHUNK = 1 << 23
-#: Stretches that a task compares at a time, unless one anchor has more.
+#: Stretches that a task compares at a time. The stretches of an anchor with more are cut.
 STRETCHES = 20_000
+#: Windows in a stretch after each cut, at most.
+CUTS = (39, 10, 1)
+STRETCH_SCHEMA = "anchor bigint, id bigint, place bigint, n int, bytes binary"
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -152,6 +159,58 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
+def _place_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``at``, where the anchor of a stretch lies in its bytes."""
+    for batch in batches:
+        at = [int(np.argmax(_hashes(np.frombuffer(raw, np.uint8)) == anchor)) for anchor, raw in zip(
+            batch.column("anchor").to_numpy().view(np.uint64), batch.column("bytes").to_pylist(), strict=True
+        )]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(at, pa.int32())], [*batch.schema.names, "at"])
+
+
+def shorter_stretches(anchor: int, place: int, n: int, raw: bytes, at: int, width: int) -> Iterator[tuple[int, int, int, int, bytes, int]]:
+    """``anchor, content, place, n, bytes, at`` of the parts of a stretch, of at most ``width`` windows each.
+
+    Equal windows have their anchor in the same place. Parts are cut by that
+    place, so all windows of a part hold certain bytes around the anchor. These
+    are the anchor of the part.
+    """
+    k = 0
+    while k < n:
+        low = (at - k) // width * width
+        high = min(low + width - 1, WINDOW - ANCHOR)
+        end = min(n, at - low + 1)
+        part, held = raw[k : end + WINDOW - 1], raw[at - low : at - high + WINDOW]
+        yield xxhash.xxh3_64_intdigest(held, (anchor + low) % (1 << 64)), xxhash.xxh3_64_intdigest(part), place + k, end - k, part, at - k
+        k = end
+
+
+def _shorten(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                columns = [batch.column(c).to_pylist() for c in ("id", "anchor", "place", "n", "bytes", "at")]
+                rows = [(doc, *part) for doc, *stretch in zip(*columns, strict=True) for part in shorter_stretches(*stretch, width)]
+                doc, anchor, content, place, n, part, at = zip(*rows, strict=True)
+                signed = lambda hashes: pa.array(np.array(hashes, np.uint64).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [signed(anchor), signed(content), pa.array(doc), pa.array(place), pa.array(n, pa.int32()), pa.array(part), pa.array(at, pa.int32())],
+                    ["anchor", "content", "id", "place", "n", "bytes", "at"],
+                )
+
+    return shorten
+
+
+def _judged(found: DataFrame) -> DataFrame:
+    """Stretches that may repeat another. Those that equal an earlier one are marked ``repeats``; the others
+    differ from some with their anchor, and are ``crowded`` if it has too many to be compared at a time."""
+    same = W.partitionBy("anchor", "content").orderBy("id", "place")
+    anchor = W.partitionBy("anchor")
+    judged = found.withColumn("repeats", F.first(F.struct("id", "place")).over(same) != F.struct("id", "place"))
+    judged = judged.withColumn("differs", F.min("content").over(anchor) != F.max("content").over(anchor))
+    return judged.withColumn("crowded", F.count("*").over(anchor) > STRETCHES).where("repeats or differs")
+
+
 def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated runs among stretches that come ordered by anchor and place."""
 
@@ -222,23 +281,35 @@ def remove_repeats(texts: DataFrame, carry: tuple[str, ...] = (), whole_characte
         "doc_id", "text", "carried", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63))).alias("id"), (F.crc32("text") % 32768).alias("tag")
     )
     found = map_batches(rows.select("id", "tag", "text"), _find_stretches, "anchor bigint, content bigint, id bigint, place bigint, n int")
-    same = W.partitionBy("anchor", "content").orderBy("id", "place")
-    anchor = W.partitionBy("anchor")
-    first = F.first(F.struct("id", "place")).over(same)
-    judged = found.withColumn("repeats", first != F.struct("id", "place"))
-    judged = judged.withColumn("differs", F.min("content").over(anchor) != F.max("content").over(anchor)).where("repeats or differs")
+    judged = _judged(found)
     marks = staged(
         judged.groupBy("id", F.shiftright("place", 40).alias("tag")).agg(
             F.collect_list(F.when(F.col("repeats"), F.struct("place", "n"))).alias("runs"),
-            F.collect_set(F.when(~F.col("repeats"), F.struct("anchor", "place", "n"))).alias("open"),
+            F.collect_set(F.when(~F.col("repeats"), F.struct("anchor", "place", "n", "crowded"))).alias("open"),
         ),
         "repeated_stretches",
     )
-    undecided = rows.join(marks.where(F.size("open") > 0).select("id", "tag", "open"), ["id", "tag"]).dropDuplicates(["id", "tag"])
-    cut = map_batches(undecided.select("id", "text", "open"), _cut_stretches, "anchor bigint, id bigint, place bigint, n int, bytes binary")
+
+    def cut(crowded: bool) -> DataFrame:
+        some = marks.select("id", "tag", F.filter("open", lambda s: s["crowded"] == crowded).alias("open")).where(F.size("open") > 0)
+        undecided = rows.join(some, ["id", "tag"]).dropDuplicates(["id", "tag"])
+        return map_batches(undecided.select("id", "text", "open"), _cut_stretches, STRETCH_SCHEMA)
+
+    few, repeated = cut(crowded=False), None
+    if not marks.where(F.exists("open", lambda s: s["crowded"])).isEmpty():
+        many = map_batches(cut(crowded=True), _place_anchors, f"{STRETCH_SCHEMA}, at int")
+        for width in CUTS:
+            parts = map_batches(many, _shorten(width), f"anchor bigint, content bigint, {STRETCH_SCHEMA.partition(', ')[2]}, at int")
+            parts = staged(_judged(parts), "shorter_stretches")
+            equal = parts.where("repeats").select("id", "place", "n")
+            repeated = equal if repeated is None else repeated.unionByName(equal)
+            # Single windows with one anchor are equal.
+            many = parts.where("not repeats and crowded")
+            few = few.unionByName(parts.where("not repeats" if width == 1 else "not repeats and not crowded").select(few.columns))
     compared = map_batches(
-        cut.repartition("anchor").sortWithinPartitions("anchor", "id", "place"), _compare_stretches, "id bigint, place bigint, n int"
+        few.repartition("anchor").sortWithinPartitions("anchor", "id", "place"), _compare_stretches, "id bigint, place bigint, n int"
     )
+    compared = compared if repeated is None else compared.unionByName(repeated)
     more = compared.groupBy("id", F.shiftright("place", 40).alias("tag")).agg(F.collect_list(F.struct("place", "n")).alias("more"))
     empty = F.expr("array()").cast("array<struct<place:bigint,n:int>>")
     all_runs = F.concat(F.coalesce("runs", empty), F.coalesce("more", empty))
