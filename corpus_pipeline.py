@@ -22,9 +22,25 @@ from wirelens.operators.joins import join_lookup
 from wirelens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``ids``."""
-    return join_lookup(docs, staged(ids, "dropped_documents"), "doc_id", "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Write the documents with a number of their own as ``row``, in the order of their ids.
+
+    Ids may be missing or stand for several texts, so the stages tell documents
+    apart by this number.
+    """
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    return staged(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id()), "numbered_documents")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The texts with their ``row`` as ``doc_id``."""
+    return numbered.select(F.col("row").alias("doc_id"), "text")
+
+
+def _without(numbered: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose row is not among the ``doc_id`` of ``found``."""
+    dropped = staged(found.select(F.col("doc_id").alias("row")), "dropped_documents")
+    return join_lookup(numbered, dropped, "row", "left_anti").drop("row")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,20 +50,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each family of near duplicates."""
-    return _without(docs, link_near_duplicates(docs).where("doc_id != component_id").select("doc_id"))
+    numbered = _numbered(docs)
+    return _without(numbered, link_near_duplicates(_by_row(numbered)).where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 100 bytes or more that an earlier text already holds."""
-    kept = remove_repeats(docs, carry=("lang", "source"), whole_characters=True)
+    numbered = _numbered(docs).withColumnsRenamed({"doc_id": "given_id", "row": "doc_id"})
+    kept = remove_repeats(numbered, carry=("given_id", "lang", "source"), whole_characters=True)
     text = F.col("kept").cast("string")
-    return kept.select("doc_id", text.alias("text"), "carried.lang", "carried.source", F.length(text).cast("bigint").alias("n_chars"))
+    return kept.select(F.col("carried.given_id").alias("doc_id"), text.alias("text"), "carried.lang", "carried.source", F.length(text).cast("bigint").alias("n_chars"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold passages of the evaluation benchmark."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark", "item_id", "text"))
-    return _without(docs, found.where("n_hit > 0").select("doc_id"))
+    numbered = _numbered(docs)
+    found = find_contamination(_by_row(numbered), read_table(spark, sf_dir, "benchmark", "item_id", "text"))
+    return _without(numbered, found.where("n_hit > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from wirelens.llm import decontamination, near_duplicates, packing, quality_classifier, quality_rules, repeated_spans, segments, token_counts, token_store, url_rules, warc
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, id bigint, n int"
@@ -299,6 +300,24 @@ def test_benchmark_passages(spark, docs, rows):
 
 
 
+def test_pipeline_tells_rows_with_one_id_apart(spark, tmp_path):
+    """Made-up rows: a document loaded twice, copies without id, and ids that stand for two texts."""
+    rng = random.Random(11)
+    a, b, c, d, e, leak = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(6))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, a), (None, d), (None, d), (4, leak), (4, e), (None, leak + " more")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    spark.createDataFrame([("q", leak)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert texts(kept) == sorted([(1, a), (2, b), (3, c), (None, d), (4, leak), (4, e)], key=str)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    assert cut.columns == docs.columns
+    assert [t for t in texts(cut) if len(t[1]) > 5] == sorted([(1, a), (2, b), (3, c), (None, d), (4, leak), (4, e)], key=str)
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert texts(clean) == sorted([row for row in rows if leak not in row[1]], key=str)
+
+
 def test_empty_tables(spark, docs, tokenizers):
     none = docs.where("false")
     assert packing.pack_documents(none, tokenizers[0]).count() == 0
