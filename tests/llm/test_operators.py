@@ -294,6 +294,9 @@ def test_benchmark_passages(spark, docs, rows):
         hit = {k + j for k in range(len(text)) if tuple(text[k : k + 10]) in phrases for j in range(10)} | {k for k, w in enumerate(text) if w == b"one"}
         assert (got[i].n_words, got[i].n_hit) == (len(text), len(hit))
     assert got[3]["items"] == ["b"] and got[6]["items"] == ["a"]
+    unnamed = spark.createDataFrame([(None, passage)], "item_id string, text string")
+    hits = {r.doc_id: (r.n_hit, r["items"]) for r in decontamination.find_contamination(docs, unnamed).collect()}
+    assert hits[5] == (30, []) and hits[3] == (0, [])
     moved = " ".join([*passage.split()[:15], "inserted", *passage.split()[15:]])
     near = decontamination.search_index(decontamination.build_index(docs.where("doc_id = 5")), spark.createDataFrame([("m", moved)], "item_id string, text string"), 20, slack=1)
     assert near.count() == 0  # the inserted word itself is unknown

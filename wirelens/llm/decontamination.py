@@ -98,10 +98,10 @@ def search_index(index: DataFrame, items: DataFrame, phrase_words: int = PHRASE,
     lie that far from their places, so near matches are found as well. Returns
     a row per document and item with a match: ``doc_id, item_id`` (a string),
     ``spans`` (runs of matched words, as ``first, end`` word positions in the
-    document). Items without id or words are ignored. Items go to the executors
-    in blocks of bounded size.
+    document). Items without words are ignored; those without an id have a null
+    ``item_id``. Items go to the executors in blocks of bounded size.
     """
-    known = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    known = items.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / ITEM_BYTES))
     found = None
@@ -162,8 +162,8 @@ def find_contamination(texts: DataFrame, items: DataFrame, phrase_words: int = P
     """Benchmark passages in each document.
 
     Returns ``doc_id, n_words, n_hit`` (words inside matches), ``items`` (ids
-    of the matched items, sorted as strings) for every document. Rows with
-    equal ids share their matches.
+    of the matched items, sorted as strings) for every document. Items without
+    an id count in ``n_hit`` alone. Rows with equal ids share their matches.
     """
     index = staged(build_index(texts), "positional_index")
     sizes = index.select(F.explode(F.arrays_zip("doc_ids", "sizes")).alias("d")).select(F.col("d.doc_ids").alias("doc_id"), F.col("d.sizes").cast("bigint").alias("n_words"))
