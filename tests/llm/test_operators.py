@@ -302,6 +302,25 @@ def test_benchmark_passages(spark, docs, rows):
     assert near.count() == 0  # the inserted word itself is unknown
 
 
+def test_passages_with_a_word_put_in(spark):
+    """Made-up documents: a passage as it is, with one word put in, with two, and with one left out."""
+    passage, other = [f"p{i}" for i in range(30)], [f"o{i}" for i in range(12)]
+    texts = [
+        other + passage + other, other + passage[:15] + ["in"] + passage[15:] + other, other + passage[:15] + ["in", "in"] + passage[15:],
+        passage[:12] + passage[13:], passage[:9] + other, other,
+    ]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(passage))], "item_id string, text string")
+    got = {r.doc_id: (r.n_hit, r.n_near) for r in decontamination.judge_passages(docs, items).collect()}
+
+    def covered(text, slack):
+        fits = lambda s, k: all(passage[k + i] in text[max(0, s + i - slack) : s + i + slack + 1] for i in range(10))
+        return len({s + i for k in range(21) for s in range(len(text)) if text[s] == passage[k] and fits(s, k) for i in range(10) if s + i < len(text)})
+
+    assert got == {i: (covered(t, 0), covered(t, 1)) for i, t in enumerate(texts)}
+    assert got[1][1] > got[1][0] > 0
+
+
 
 def test_pipeline_tells_rows_with_one_id_apart(spark, tmp_path):
     """Made-up rows: a document loaded twice, copies without id, and ids that stand for two texts."""

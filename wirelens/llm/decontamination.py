@@ -165,8 +165,18 @@ def find_contamination(texts: DataFrame, items: DataFrame, phrase_words: int = P
     of the matched items, sorted as strings) for every document. Items without
     an id count in ``n_hit`` alone. Rows with equal ids share their matches.
     """
-    index = staged(build_index(texts), "positional_index")
+    return _contamination(staged(build_index(texts), "positional_index"), items, phrase_words, slack)
+
+
+def _contamination(index: DataFrame, items: DataFrame, phrase_words: int = PHRASE, slack: int = 0) -> DataFrame:
     sizes = index.select(F.explode(F.arrays_zip("doc_ids", "sizes")).alias("d")).select(F.col("d.doc_ids").alias("doc_id"), F.col("d.sizes").cast("bigint").alias("n_words"))
+    return sizes.join(_spans_by_document(index, items, phrase_words, slack), "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
+    )
+
+
+def _spans_by_document(index: DataFrame, items: DataFrame, phrase_words: int, slack: int) -> DataFrame:
+    """``doc_id, n_hit, items`` of the documents with matches."""
     found = search_index(index, items, phrase_words, slack).groupBy("doc_id").agg(
         F.array_sort(F.collect_set("item_id")).alias("items"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans")
     )
@@ -176,16 +186,25 @@ def find_contamination(texts: DataFrame, items: DataFrame, phrase_words: int = P
         lambda a, s: F.struct((a["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["first"], a["end"]))).alias("n"), F.greatest(a["end"], s["end"]).alias("end")),
         lambda a: a["n"],
     )
-    hit = found.select("doc_id", covered.alias("n_hit"), "items")
-    return sizes.join(hit, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
-    )
+    return found.select("doc_id", covered.alias("n_hit"), "items")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words of every document that stand in passages of benchmark items, and a digest of those items' ids."""
-    found = find_contamination(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark", "item_id", "text"))
+    """Words of every document that stand in passages of benchmark items, and a digest of those items' ids.
+
+    ``n_near`` also counts passages whose words lie up to one place off, as
+    where a word was put in or left out.
+    """
+    return judge_passages(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark", "item_id", "text"))
+
+
+def judge_passages(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Exact and near passages of ``items`` in each document, as :func:`benchmark_contamination` gives them."""
+    index = staged(build_index(texts), "positional_index")
+    near = _spans_by_document(index, items, PHRASE, slack=1).select("doc_id", F.col("n_hit").alias("n_near"))
+    found = _contamination(index, items).join(near, "doc_id", "left")
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.coalesce("n_near", F.lit(0)).alias("n_near"),
     )
