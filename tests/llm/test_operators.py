@@ -85,6 +85,14 @@ def test_elias_fano_select(values):
     assert [code.select(i) for i in range(len(values))] == values
 
 
+def test_stored_documents_are_found_by_id(spark, docs, tokenizers, tmp_path):
+    token_store.write_token_blocks(docs.unionByName(docs.where("doc_id = 5")), str(tmp_path / "blocks"), tokenizers[0], end_id=2, block_ids=700)
+    every = sorted(token_store.read_token_blocks(spark, str(tmp_path / "blocks")).collect())
+    for wanted in ([0, 5, 11, 12, 30, 999], []):
+        found = token_store.read_documents(spark, str(tmp_path / "blocks"), wanted).collect()
+        assert sorted(found) == [r for r in every if r.doc_id in wanted]
+
+
 def test_packing(docs, ids, tokenizers):
     pieces = packing.pack_documents(docs, tokenizers[0], capacity=256).toPandas().sort_values(["doc_id", "piece"])
     for i, mine in pieces.groupby("doc_id"):

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,16 +127,21 @@ def write_token_blocks(texts: DataFrame, path: str, tokenizer_path: str, end_id:
     map_batches(ordered, blocks, BLOCK_SCHEMA).write.parquet(path)
 
 
-def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, ids``: each document's ids, and how many ids of the corpus come before them.
-
-    ``ids`` are little-endian unsigned 32-bit bytes, end id included.
-    """
+def _placed_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The stored blocks, with the number of ids in the parts before theirs as ``_before``."""
     stored = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     # One row per written part: their running total is short.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = stored.groupBy("part").agg(F.sum("n_ids").alias("_n"))
     parts = parts.select("part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return join_lookup(stored, parts, "part")
+
+
+def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, start, ids``: each document's ids, and how many ids of the corpus come before them.
+
+    ``ids`` are little-endian unsigned 32-bit bytes, end id included.
+    """
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +156,29 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
                     ["doc_id", "start", "ids"],
                 )
 
-    return map_batches(join_lookup(stored, parts, "part"), texts, "doc_id bigint, start bigint, ids binary")
+    return map_batches(_placed_blocks(spark, path), texts, "doc_id bigint, start bigint, ids binary")
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The rows of :func:`read_token_blocks` for some documents, without decoding the others."""
+    wanted = sorted(set(doc_ids))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                b = {name: batch.column(name)[row] for name in batch.schema.names}
+                ends = EliasFano(*(b[name].as_py() for name in EliasFano._fields))
+                width, stored = b["id_bytes"].as_py(), b["ids"].as_buffer()
+                before, rows = b["first_id"].as_py() + b["_before"].as_py(), []
+                for i in np.flatnonzero(pc.is_in(b["doc_ids"].values, pa.array(wanted, pa.int64())).to_numpy(zero_copy_only=False)).tolist():
+                    start, end = ends.select(i - 1) if i else 0, ends.select(i)
+                    ids = np.frombuffer(stored, f"<u{width}", end - start, start * width)
+                    rows.append((b["doc_ids"][i].as_py(), start + before, ids.astype("<u4").tobytes()))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["doc_id", "start", "ids"])
+
+    blocks = _placed_blocks(spark, path).where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, wanted)).cast("array<bigint>")))
+    return map_batches(blocks, find, "doc_id bigint, start bigint, ids binary")
 
 
 def stored_token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
