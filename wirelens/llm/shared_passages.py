@@ -14,6 +14,7 @@ dropped before, and equal stretches are indexed and searched once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,7 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in by_bytes(batches):
         words = [text.as_buffer().to_pybytes().split() for text in batch.column("text")]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        codes = np.fromiter((xxhash.xxh3_64_intdigest(w) for text in words for w in text), np.uint64, int(sizes.sum()))
+        codes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, int(sizes.sum()))
         doc, first, n, anchor, content = stretches(codes, sizes)
         if not len(doc):
             continue
@@ -149,15 +150,20 @@ class WordIndex:
 
     Rows are the suffixes in the order of their first ``depth`` symbols. The
     symbol before each row is stored in a wavelet matrix: for each bit, packed
-    words and the number of ones before each.
+    words and the number of ones before each. A table gives the rows of the
+    first ``SEED`` symbols of a search at once.
     """
 
+    SEED = 4
+
     def __init__(self, text: np.ndarray, depth: int):
         rank, width = text.astype(np.int64), 1
         while width < depth:
             after = np.concatenate([rank[width:] + 1, np.zeros(min(width, len(rank)), np.int64)])
             rank = np.unique(rank * (int(rank.max(initial=0)) + 2) + after, return_inverse=True)[1]
             width *= 2
+            if width == self.SEED:
+                self.seed, self.seed_rows = rank, np.concatenate([[0], np.cumsum(np.bincount(rank))])
         self.rows = np.argsort(rank, kind="stable")
         symbols = int(text.max(initial=0)) + 1
         self.first = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=symbols))])
@@ -189,14 +195,15 @@ class WordIndex:
         """Matching statistics of a part of the indexed text.
 
         For each of ``ends``: how many symbols, ``longest`` at most, up to and with
-        that one occur elsewhere too; and, where all of them do, the range of rows
-        that begin with them.
+        that one occur elsewhere too (fewer than ``SEED`` count as 0); and, where all
+        of them do, the range of rows that begin with them.
         """
         length = np.zeros(len(ends), np.int64)
-        low, high = self.first[text[ends]], self.first[text[ends] + 1]
+        seed = self.seed[ends - self.SEED + 1]
+        low, high = self.seed_rows[seed], self.seed_rows[seed + 1]
         active = np.flatnonzero(high - low > 1)
-        length[active] = 1
-        for back in range(1, longest):
+        length[active] = self.SEED
+        for back in range(self.SEED, longest):
             symbol = text[ends[active] - back]
             lower, upper = self.step(symbol, low[active]), self.step(symbol, high[active])
             more = upper - lower > 1
@@ -212,13 +219,13 @@ def _search(table: pa.Table) -> pa.RecordBatch | None:
     last document of the stretch.
     """
     doc, last = table.column("id").to_numpy(), table.column("last_id").to_numpy()
-    known: dict[bytes, int] = {}
     words = [raw.split(b" ") for raw in table.column("words").to_pylist()]
+    known = {w: k for k, w in enumerate(set(chain.from_iterable(words)), 1)}
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     begins = np.cumsum(sizes + 1) - sizes
     text = np.zeros(int(sizes.sum()) + len(sizes) + 1, np.int64)  # zeros part the stretches
     within = np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
-    text[within] = np.fromiter((known.setdefault(w, len(known) + 1) for part in words for w in part), np.int64, len(within))
+    text[within] = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.int64, len(within))
     index = WordIndex(text, WINDOW)
     windows = sizes - WINDOW + 1
     of = np.repeat(np.arange(len(sizes)), windows)
@@ -320,7 +327,8 @@ def remove_shared_passages(texts: DataFrame) -> DataFrame:
         alone = search(distinct.select(F.col("window").alias("anchor"), F.col("window").alias("content"), "id", "last_id", "words"))
         alone = alone.select(F.col("anchor").alias("window"), "holder")
         answers = answers.unionByName(windows.join(alone, "window").select("anchor", "content", "at", F.lit(1).alias("n"), "holder"))
-    answers = answers.groupBy("anchor", "content").agg(F.collect_list(F.struct("at", "n", "holder")).alias("answers"))
+    # Stored, so that the join can deal a stretch with very many copies to several tasks.
+    answers = staged(answers.groupBy("anchor", "content").agg(F.collect_list(F.struct("at", "n", "holder")).alias("answers")), "shared_windows")
 
     hit = shared.join(answers, ["anchor", "content"]).select("id", "place", F.explode("answers").alias("a")).where("a.holder < id")
     runs = hit.groupBy("id", F.shiftright("place", 32).alias("tag")).agg(
