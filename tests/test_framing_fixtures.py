@@ -114,7 +114,7 @@ def test_crlf_same_as_lf(spark):
 
 def _words(spark, text_lines, block):
     df = lines_df(spark, {"f": text_lines})
-    rows = wd.raw_words(df, block).orderBy("line_no", "pos").select("word").collect()
+    rows = wd.raw_words(df, block).orderBy("block", "pos").select("word").collect()
     return [r.word for r in rows]
 
 
@@ -158,7 +158,7 @@ def test_statistics_fixture(spark):
 def test_bigrams_cross_blocks(spark, block):
     df = lines_df(spark, {"f": ["aa bb", "cc", "dd ee", "", "ff"], "g": ["xx yy"]})
     stop = spark.createDataFrame([("zz",)], "word string")
-    pairs = sorted(tuple(r) for r in wd.bigrams(wd.kept_words(df, stop), block).collect())
+    pairs = sorted(tuple(r) for r in wd.bigrams(wd.kept_words(df, stop, block)).collect())
     # "cc" has no space, so it glues "bb" and "dd"; the empty line glues "ee" and "ff".
     assert pairs == [("aa", "bbccdd"), ("bbccdd", "eeff"), ("xx", "yy")]
 

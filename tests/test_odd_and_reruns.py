@@ -57,6 +57,16 @@ def test_article_ingest_rerun_keeps_each_key_once(spark, sf01):
     assert second.groupBy("source_file", "news_no").count().where("count > 1").count() == 0
 
 
+def test_ingest_keeps_rejects_apart(spark, sf01):
+    path = archive.ingest_articles(spark, sf01)
+    quarantine = archive.ingested(spark, path, "unclosed_record", "missing_title", "missing_body")
+    rejects = archive.rejected_records(spark, sf01)
+    assert sorted(quarantine.select(*rejects.columns).collect(), key=str) == sorted(rejects.collect(), key=str)
+    untold = archive.ingested(spark, path, "missing_body").select("source_file", "news_no", "title")
+    assert sorted(untold.collect()) == sorted(archive.missing_body_report(spark, sf01).collect())
+    assert "PartitionFilters: [isnotnull(status" in untold._jdf.queryExecution().executedPlan().toString()
+
+
 def test_feed_ingest_restart_adds_nothing(spark, sf01):
     first = sorted(feed_stream.feed_article_ingest(spark, sf01).collect())
     # Same checkpoint, no new input: the stream resumes and writes nothing new.

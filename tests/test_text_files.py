@@ -11,6 +11,7 @@ import tempfile
 
 from tests.test_framing_fixtures import A, B, lines_df
 from wirelens.operators.framing import closed_records
+from wirelens.operators.words import raw_words
 from wirelens.sources.files import read_lexicon_files, read_lines
 
 
@@ -39,6 +40,19 @@ def test_line_numbers_exact_across_small_splits(spark):
     assert got == want
 
 
+def test_files_with_one_name_stay_apart(spark):
+    folder = tempfile.mkdtemp(prefix="wirelens-files-")
+    for sub, lines in (("a", ["one", "two"]), ("b", ["three"])):
+        os.mkdir(os.path.join(folder, sub))
+        _write(os.path.join(folder, sub), "x.sgm", lines)
+    _write(os.path.join(folder, "b"), "y.sgm", ["four"])
+    got = read_lines(spark, [os.path.join(folder, "a"), os.path.join(folder, "b")]).collect()
+    found = {(r.file_name.removeprefix("file:").replace("//", ""), r.line_no, r.line) for r in got}
+    assert found == {(f"{folder}/a/x.sgm", 1, "one"), (f"{folder}/a/x.sgm", 2, "two"), (f"{folder}/b/x.sgm", 1, "three"), ("y.sgm", 1, "four")}
+    words = raw_words(read_lines(spark, [os.path.join(folder, "a"), os.path.join(folder, "b")]))
+    assert sorted(r.word for r in words.collect()) == ["four", "onetwo", "three"]
+
+
 def test_records_from_files_match_records_from_table(spark):
     folder = tempfile.mkdtemp(prefix="wirelens-files-")
     _write(folder, "a", A)

@@ -108,5 +108,5 @@ def open_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Da
     """
     runs = _runs(lines, "", block_lines)
     return runs.select(
-        "source_file", "news_no", F.col("text").substr(len(OPENER) + 1, 1 << 30).alias("record")
+        "source_file", "news_no", F.col("text").substr(F.lit(len(OPENER) + 1), F.length("text")).alias("record")
     )

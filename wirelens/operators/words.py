@@ -6,12 +6,10 @@ space, so a line break glues the words on either side of it - and a line with
 no letters or spaces at all glues its neighbours. A word is a run of two or
 more letters in the cleaned file text, lower-cased; stop words are dropped.
 
-The file text is never built. Each line is cleaned on its own; the words
-strictly inside a line are complete at once. Only the first and last letter
-run of a line can be part of a longer word, and those fragments are joined
-in line order by a segment number: the count of earlier lines holding a
-space. The segments are assembled per block, and only those that cross a
-block boundary are merged by a small shuffle.
+The text of a whole file is never built, but that of a block of consecutive
+lines is: all its words but the first and the last are complete. Those two may
+go on in the neighbouring blocks, so they are joined through a small table
+with one row per block. The lines themselves are shuffled once.
 """
 
 from __future__ import annotations
@@ -19,91 +17,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirelens.functions.text import corpus_clean
+from wirelens.functions.text import corpus_clean, drop_trailing_cr
 from wirelens.operators.joins import join_lookup
-from wirelens.operators.ordered import (
-    BLOCK,
-    DEFAULT_BLOCK_LINES,
-    FILE,
-    LINE_NO,
-    assemble_segments,
-    ordered_lines,
-    running_count,
-)
+from wirelens.operators.ordered import BLOCK, FILE, LINE_NO
 
 MIN_WORD = 2
+#: Consecutive line numbers whose text a task holds at a time.
+BLOCK_LINES = 1 << 12
+#: Place of a block's last word, behind all others.
+_LAST = (1 << 31) - 1
 
 
-def raw_words(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def block_texts(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """``file_name, block, text``: the lines of each block joined by ``\\n``; a repeated line counts once."""
+    line = F.struct(LINE_NO, drop_trailing_cr("line").alias("line"))
+    blocks = lines.groupBy(FILE, F.floor(F.col(LINE_NO) / block_lines).alias(BLOCK)).agg(F.sort_array(F.collect_set(line)).alias("_lines"))
+    return blocks.select(FILE, BLOCK, F.array_join(F.transform("_lines", lambda s: s["line"]), "\n").alias("text"))
+
+
+def raw_words(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Every word of every file before stop-word removal.
 
-    Columns: ``source_file, word, line_no, pos`` where ``(line_no, pos)`` is
-    the word's place in its file (the line and letter run where it starts),
-    so ordering by it gives the file's word sequence.
+    Columns: ``source_file, word, block, pos``; ordering by ``(block, pos)``
+    gives the file's word sequence.
     """
-    # Only the "has a space" flag travels through the ordering windows; the
-    # cleaned line is split afterwards, so the sorted rows stay narrow.
-    x = ordered_lines(lines, block_lines)
-    x = running_count(x, (F.instr(corpus_clean("line"), " ") > 0).cast("int"), "_spaces_before")
-    x = x.withColumn("_parts", F.split(corpus_clean("line"), " ", -1)).drop("line")
-    x = x.withColumn("_n", F.size("_parts"))
-    markers = ["_block_start", "_block_end", "_has_prev", "_has_next"]
-
-    inner = x.where(F.col("_n") > 2).select(
-        F.col(FILE),
-        LINE_NO,
-        F.posexplode(F.slice("_parts", 2, F.col("_n") - 2)).alias("pos", "word"),
-    ).select(FILE, "word", LINE_NO, (F.col("pos") + 1).alias("pos"))
-
-    last = F.element_at("_parts", -1)
-    frag = x.select(
-        FILE,
-        BLOCK,
-        LINE_NO,
-        *markers,
-        F.explode(
-            F.when(
-                F.col("_n") > 1,
-                F.array(
-                    F.struct(
-                        F.col("_spaces_before").alias("seg"),
-                        F.lit(0).alias("pos"),
-                        F.element_at("_parts", 1).alias("frag"),
-                    ),
-                    F.struct(
-                        (F.col("_spaces_before") + 1).alias("seg"),
-                        (F.col("_n") - 1).alias("pos"),
-                        last.alias("frag"),
-                    ),
-                ),
-            ).otherwise(
-                F.array(
-                    F.struct(
-                        F.col("_spaces_before").alias("seg"),
-                        F.lit(0).alias("pos"),
-                        F.element_at("_parts", 1).alias("frag"),
-                    )
-                )
-            )
-        ).alias("f"),
-    ).select(FILE, BLOCK, LINE_NO, *markers, "f.seg", "f.pos", "f.frag")
-    frag = frag.where(F.col("frag") != "")
-    glued = assemble_segments(
-        frag,
-        "seg",
-        "frag",
-        "",
-        order=(LINE_NO, "pos"),
-        extra={"_start": (F.min(F.struct(LINE_NO, "pos")), F.min)},
-    ).select(FILE, F.col("frag").alias("word"), "_start.line_no", "_start.pos")
+    texts = block_texts(lines, block_lines)
+    # Cleaning keeps spaces and what stands between them apart, so a text can be cut at spaces first.
+    head, tail = F.substring_index("text", " ", 1), F.substring_index("text", " ", -1)
+    spaced = F.instr("text", " ") > 0
+    between = F.col("text").substr(F.length(head) + 2, F.length("text") - F.length(head) - F.length(tail) - 2)
+    inner = texts.where(spaced).select(FILE, BLOCK, F.posexplode(F.split(corpus_clean(between), " ")).alias("pos", "word"))
+    inner = inner.select(FILE, BLOCK, (F.col("pos") + 1).alias("pos"), "word")
+
+    # A fragment goes on in all later ones up to the next space.
+    ends = texts.select(FILE, BLOCK, spaced.cast("int").alias("_spaced"), corpus_clean(head).alias("_head"), corpus_clean(tail).alias("_tail"))
+    earlier = Window.partitionBy(FILE).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumn("_word", F.coalesce(F.sum("_spaced").over(earlier), F.lit(0)))
+    first = F.struct(F.col("_word").alias("number"), F.lit(0).alias("pos"), F.col("_head").alias("part"))
+    last = F.struct((F.col("_word") + 1).alias("number"), F.lit(_LAST).alias("pos"), F.col("_tail").alias("part"))
+    parts = ends.select(FILE, BLOCK, F.explode(F.when(F.col("_spaced") == 1, F.array(first, last)).otherwise(F.array(first))).alias("f")).where("f.part != ''")
+    glued = parts.groupBy(FILE, "f.number").agg(F.sort_array(F.collect_list(F.struct(BLOCK, "f.pos", "f.part"))).alias("_parts"))
+    glued = glued.select(FILE, F.col("_parts")[0][BLOCK].alias(BLOCK), F.col("_parts")[0]["pos"].alias("pos"), F.array_join(F.transform("_parts", lambda s: s["part"]), "").alias("word"))
 
     words = inner.unionByName(glued).where(F.length("word") >= MIN_WORD)
-    return words.select(
-        F.col(FILE).alias("source_file"), F.lower("word").alias("word"), LINE_NO, "pos"
-    )
+    return words.select(F.col(FILE).alias("source_file"), F.lower("word").alias("word"), BLOCK, "pos")
 
 
-def kept_words(lines: DataFrame, stop: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def kept_words(lines: DataFrame, stop: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """:func:`raw_words` without stop words (a size-checked broadcast anti-join)."""
     return join_lookup(raw_words(lines, block_lines), stop.select("word"), "word", "left_anti")
 
@@ -134,23 +94,19 @@ def statistics(freqs: DataFrame) -> DataFrame:
     )
 
 
-def bigrams(words: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def bigrams(words: DataFrame) -> DataFrame:
     """``first, second`` for every two neighbouring words of each file's sequence.
 
     Neighbours are found with a window inside line blocks; the last word of a
     block pairs with the first word of the next block that has words, found
     from a small table with one row per block.
     """
-    x = words.withColumn(BLOCK, F.floor(F.col(LINE_NO) / F.lit(block_lines)))
-    w = Window.partitionBy("source_file", BLOCK).orderBy(LINE_NO, "pos")
-    x = x.withColumn("_next", F.lead("word").over(w))
+    w = Window.partitionBy("source_file", BLOCK).orderBy("pos")
+    x = words.withColumn("_next", F.lead("word").over(w))
     inside = x.where(F.col("_next").isNotNull()).select(
         F.col("word").alias("first"), F.col("_next").alias("second")
     )
-    ends = x.groupBy("source_file", BLOCK).agg(
-        F.min_by("word", F.struct(LINE_NO, "pos")).alias("_first"),
-        F.max_by("word", F.struct(LINE_NO, "pos")).alias("_last"),
-    )
+    ends = words.groupBy("source_file", BLOCK).agg(F.min_by("word", "pos").alias("_first"), F.max_by("word", "pos").alias("_last"))
     wb = Window.partitionBy("source_file").orderBy(BLOCK)
     across = ends.select(
         F.col("_last").alias("first"), F.lead("_first").over(wb).alias("second")

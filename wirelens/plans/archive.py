@@ -91,48 +91,44 @@ def record_status_summary(
     )
 
 
+#: What the ingest writes, one row per record. Only articles keep their body.
+INGESTED = "source_file string, news_no int, title string, body string, status string"
+
+
 def ingest_articles(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
     block_lines: int = DEFAULT_BLOCK_LINES,
-) -> dict[str, str]:
-    """Frame, validate and publish the archive's articles.
-
-    Writes three tables under ``out_dir``: ``articles`` (ok records, keyed by
-    ``source_file, news_no``), ``rejects`` (the quarantine, with status) and
-    ``missing_body`` (titles without a body). The validated records are staged
-    once in a fresh folder, which also cuts the lineage, and every output is
-    read from there. Each output is committed as a new version, so a rerun or
-    a restart after a stop leaves each key exactly once.
+) -> str:
+    """Frame, validate and publish the archive's records in one write.
+
+    The table has a folder for each status: the articles (``ok``), the titles
+    without a body (``missing_body``) and the rest of the quarantine. It is
+    committed as a new version, so a rerun or a restart after a stop leaves each
+    key exactly once. Returns the table's path, for :func:`ingested`.
     """
-    out_dir = out_dir or job_dir(spark, "article_ingest")
-    stage = f"{job_dir(spark, 'article_ingest_stage', fresh=True)}/records"
+    path = f"{out_dir or job_dir(spark, 'article_ingest')}/records"
     rec = art.with_status(_closed(spark, tables_dir, block_lines))
-    rec.select(*KEY, "closed", "status", "title", "body").write.parquet(stage)
-    staged = spark.read.parquet(stage)
-    paths = {name: f"{out_dir}/{name}" for name in ("articles", "rejects", "missing_body")}
-    versioned.write_table(
-        staged.where(F.col("status") == art.OK).select(*KEY, "title", "body"), paths["articles"]
-    )
-    versioned.write_table(
-        staged.where(F.col("status") != art.OK).select(*KEY, "status", "title"), paths["rejects"]
-    )
-    versioned.write_table(
-        staged.where(F.col("closed") & F.col("title").isNotNull() & F.col("body").isNull()).select(
-            *KEY, "title"
-        ),
-        paths["missing_body"],
-    )
-    return paths
+    body = F.when(F.col("status") == art.OK, F.col("body"))
+    versioned.write_table(rec.select(*KEY, "title", body.alias("body"), "status"), path, folders_by="status")
+    return path
+
+
+def ingested(spark: SparkSession, path: str, *statuses: str) -> DataFrame:
+    """``source_file, news_no, title, body, status`` of the ingested records with these statuses.
+
+    Only their folders are read.
+    """
+    return versioned.read_table(spark, path, schema=INGESTED).where(F.col("status").isin(*statuses))
 
 
 def article_ingest(
     spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
 ) -> DataFrame:
-    """Run the ingest and return the published articles table."""
-    paths = ingest_articles(spark, tables_dir, block_lines=block_lines)
-    return versioned.read_table(spark, paths["articles"])
+    """Run the ingest and return the published articles."""
+    path = ingest_articles(spark, tables_dir, block_lines=block_lines)
+    return ingested(spark, path, art.OK).select(*KEY, "title", "body")
 
 
 def article_table(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
-from wirelens.plans.archive import ARCHIVE_FRAMES_SQL, RECORD_STATUS_SQL, ingest_articles
+from wirelens.plans.archive import ARCHIVE_FRAMES_SQL, RECORD_STATUS_SQL, article_ingest
 from wirelens.session import job_dir
 from wirelens.sinks import versioned
 from wirelens.sources import tables
@@ -47,8 +47,7 @@ def article_store_upsert(
     one new version, so readers see the old store or the new one, and a
     restart simply commits again with the same rows.
     """
-    paths = ingest_articles(spark, tables_dir, block_lines=block_lines)
-    new = versioned.read_table(spark, paths["articles"])
+    new = article_ingest(spark, tables_dir, block_lines)
     cur = current_rows(tables.article_store(spark, tables_dir)).select(
         *KEY, F.col("title").alias("_st"), F.col("body").alias("_sb"), F.lit(True).alias("_old")
     )

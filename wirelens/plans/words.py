@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wirelens.operators import words as wd
 from wirelens.operators.joins import join_derived, join_lookup
-from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
 from wirelens.plans.archive import ARCHIVE_FRAMES_SQL
 from wirelens.session import job_dir
 from wirelens.sinks import versioned
@@ -15,7 +14,7 @@ from wirelens.sources import tables
 
 
 def archive_words(
-    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+    spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES
 ) -> DataFrame:
     """Kept words of every archive file with their place in the file."""
     return wd.kept_words(
@@ -23,12 +22,12 @@ def archive_words(
     )
 
 
-def word_counts(spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def word_counts(spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES) -> DataFrame:
     """How often each non-stop word occurs over all files."""
     return wd.counts(archive_words(spark, tables_dir, block_lines))
 
 
-def hapax_words(spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def hapax_words(spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES) -> DataFrame:
     """Words that occur exactly once in the whole archive."""
     return word_counts(spark, tables_dir, block_lines).where(F.col("freq") == 1).select("word")
 
@@ -36,7 +35,7 @@ def hapax_words(spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT
 def word_statistics(
     spark: SparkSession,
     tables_dir: str,
-    block_lines: int = DEFAULT_BLOCK_LINES,
+    block_lines: int = wd.BLOCK_LINES,
     hapax_out: str | None = None,
 ) -> DataFrame:
     """Vocabulary size, words seen once and the extremes, in one row.
@@ -54,14 +53,14 @@ def word_statistics(
 
 
 def word_counts_by_file(
-    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+    spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES
 ) -> DataFrame:
     """How often each non-stop word occurs in each file."""
     return wd.counts_by_file(archive_words(spark, tables_dir, block_lines))
 
 
 def top_words_by_file(
-    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES, k: int = 10
+    spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES, k: int = 10
 ) -> DataFrame:
     """The ``k`` most frequent words of each file, ties by word.
 
@@ -84,7 +83,7 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vocabulary_by_file(
-    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+    spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES
 ) -> DataFrame:
     """Per file: kept words, distinct words and words seen once (zeros for none)."""
     c = word_counts_by_file(spark, tables_dir, block_lines)
@@ -100,14 +99,14 @@ def vocabulary_by_file(
     )
 
 
-def bigram_counts(spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def bigram_counts(spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES) -> DataFrame:
     """How often each pair of neighbouring kept words occurs, within files."""
-    pairs = wd.bigrams(archive_words(spark, tables_dir, block_lines), block_lines)
+    pairs = wd.bigrams(archive_words(spark, tables_dir, block_lines))
     return pairs.groupBy("first", "second").agg(F.count("*").alias("freq"))
 
 
 def word_length_histogram(
-    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+    spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES
 ) -> DataFrame:
     """Distinct words and occurrences per word length."""
     c = word_counts(spark, tables_dir, block_lines)
@@ -117,7 +116,7 @@ def word_length_histogram(
 
 
 def word_frequency_ranks(
-    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+    spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES
 ) -> DataFrame:
     """Rank-frequency table: rank = 1 + words with a higher count; share of all words.
 
@@ -137,7 +136,7 @@ def word_frequency_ranks(
 
 
 def stop_word_share_by_file(
-    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+    spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES
 ) -> DataFrame:
     """Per file: all words, stop words among them, and their share."""
     raw = wd.raw_words(tables.wire_lines(spark, tables_dir), block_lines)
@@ -158,7 +157,7 @@ def stop_word_share_by_file(
 
 
 def words_unique_to_file(
-    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+    spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES
 ) -> DataFrame:
     """Words found in exactly one file, with that file and their count there."""
     c = word_counts_by_file(spark, tables_dir, block_lines)
@@ -169,7 +168,7 @@ def words_unique_to_file(
 
 
 def approx_vocabulary_size(
-    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+    spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES
 ) -> DataFrame:
     """HyperLogLog estimate of the archive's distinct words (0.5% standard error)."""
     w = archive_words(spark, tables_dir, block_lines)
@@ -177,7 +176,7 @@ def approx_vocabulary_size(
 
 
 def approx_distinct_words_by_file(
-    spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+    spark: SparkSession, tables_dir: str, block_lines: int = wd.BLOCK_LINES
 ) -> DataFrame:
     """HyperLogLog estimate of each file's distinct words; 0 for a file without words."""
     w = archive_words(spark, tables_dir, block_lines)
@@ -189,7 +188,7 @@ def approx_distinct_words_by_file(
 def approx_top_words(
     spark: SparkSession,
     tables_dir: str,
-    block_lines: int = DEFAULT_BLOCK_LINES,
+    block_lines: int = wd.BLOCK_LINES,
     support: float = 0.0015,
     tracked: int = 100_000,
 ) -> DataFrame:

@@ -19,8 +19,9 @@ from wirelens.operators.joins import join_derived
 def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """``file_name, line_no, line`` for every line of the text files at ``paths``.
 
-    ``file_name`` is the file's base name; ``line_no`` counts from 1 in file
-    order. Line breaks may be ``\\n``, ``\\r\\n`` or ``\\r``.
+    ``file_name`` is the file's base name, or its whole path if files in several
+    folders have that name; ``line_no`` counts from 1 in file order. Line breaks
+    may be ``\\n``, ``\\r\\n`` or ``\\r``.
     """
     raw = spark.read.text(paths).select(
         F.col("value").alias("line"),
@@ -32,12 +33,15 @@ def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         F.count("*").alias("_n"), F.min("_row").alias("_first_row")
     )
     w = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    base = F.regexp_extract("_path", r"([^/]*)$", 1)
+    same = Window.partitionBy(base)
+    name = F.when(F.min("_path").over(same) == F.max("_path").over(same), base).otherwise(F.col("_path"))
     offsets = splits.select(
-        "_path", "_split", "_first_row", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
+        "_path", "_split", "_first_row", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"), name.alias("file_name")
     )
     x = join_derived(raw, offsets, ["_path", "_split"])
     return x.select(
-        F.regexp_extract("_path", r"([^/]*)$", 1).alias("file_name"),
+        "file_name",
         (F.col("_before") + (F.col("_row") - F.col("_first_row")) + 1).cast("bigint").alias("line_no"),
         "line",
     )
