@@ -13,9 +13,11 @@ import re
 from collections.abc import Callable, Iterable
 from struct import pack
 
-#: Segments, and their characters, that a worker remembers before it starts afresh.
-MAX_SEGMENTS = 1_000_000
-MAX_CHARS = 32 << 20
+import numpy as np
+
+#: Segments, and their characters, that a worker learns before it forgets those that it hasn't met since the last time.
+MAX_SEGMENTS = 700_000
+MAX_CHARS = 24 << 20
 #: Characters of one text that are cut into segments at a time.
 CHUNK_CHARS = 1 << 20
 
@@ -24,24 +26,23 @@ class SegmentCoder:
     """Results of a tokenizer for texts, one value per segment.
 
     ``encode(segments, first)`` tokenizes a batch; ``first`` tells whether the
-    segments open their texts or follow a space. ``odd`` finds texts with
-    spaces that don't separate segments, and ``boundary`` the spaces that do.
-    ``ending`` finds closing punctuation that is tokenized apart from its word,
-    if the tokenizer has any; words are then learnt without it.
+    segments open their texts or follow a space. ``boundary`` finds the spaces
+    that part segments. Mostly all spaces do; ``odd`` tells of a piece between
+    two spaces whether one of them doesn't. ``ending`` has closing punctuation that
+    is tokenized apart from the letter or digit before it, if the tokenizer has
+    any; words are then learnt without it.
     """
 
-    def __init__(
-        self, encode: Callable[[list[str], bool], Iterable], odd: re.Pattern, boundary: re.Pattern, ending: re.Pattern | None = None
-    ):
+    def __init__(self, encode: Callable[[list[str], bool], Iterable], odd: Callable[[str], bool], boundary: re.Pattern, ending: str = ""):
         self.encode, self.odd, self.boundary, self.ending = encode, odd, boundary, ending
         self.endings: dict[str, object] = {}
         self.opening: dict[str, object] = {}
         self.following: dict[str, object] = {}
+        self.older: dict[str, object] = {}
         self.chars = 0
 
     def split(self, text: str) -> list[str]:
-        if len(text) <= CHUNK_CHARS:
-            return self.boundary.split(text) if self.odd.search(text) else text.split(" ")
+        """Segments of a text, found a stretch of it at a time."""
         parts, at = [], 0
         while at <= len(text):
             cut = self.boundary.search(text, at + CHUNK_CHARS)
@@ -50,36 +51,49 @@ class SegmentCoder:
             at = end + 1
         return parts
 
-    def learn(self, known: dict[str, object], segments: set[str], first: bool) -> None:
-        new = [s for s in segments if s not in known]
+    def learn(self, known: dict[str, object], new: set[str], first: bool) -> None:
         self.chars += sum(map(len, new))
-        if self.ending:
-            found = [(s, m.start()) for s in new if (m := self.ending.search(s))]
-            words = {s[:at] for s, at in found}.union(new).difference((s for s, _ in found), known)
-            self._add(self.endings, list({s[at:] for s, at in found}.difference(self.endings)), True)
-            self._add(known, list(words), first)
-            known.update([(s, known[s[:at]] + self.endings[s[at:]]) for s, at in found])
-        else:
-            self._add(known, new, first)
+        bare = [s.rstrip(self.ending) for s in new] if self.ending else []
+        closed = {s: word for s, word in zip(new, bare, strict=True) if s is not word and word[-1:].isalnum()} if bare else {}
+        ends = {s: s[len(word) :] for s, word in closed.items()}
+        self._add(self.endings, list(set(ends.values()).difference(self.endings)), True)
+        self._add(known, list(new.difference(closed).union(closed.values()).difference(known)), first)
+        known.update([(s, known[word] + self.endings[ends[s]]) for s, word in closed.items()])
 
     def _add(self, known: dict[str, object], new: list[str], first: bool) -> None:
         known.update(zip(new, self.encode(new, first), strict=True))
 
     def values(self, texts: list[str]) -> list[list]:
         """For each text, the values of its segments in order."""
-        if len(self.following) + len(self.opening) > MAX_SEGMENTS or self.chars > MAX_CHARS:
+        if len(self.following) > MAX_SEGMENTS or self.chars > MAX_CHARS:
+            self.older, self.following = self.following, {}
             self.opening.clear()
             self.endings.clear()
-            self.following.clear()
             self.chars = 0
-        parts = [self.split(t) for t in texts]
-        self.learn(self.opening, {p[0] for p in parts}, True)
-        heads = [self.opening[p[0]] for p in parts]
-        for p in parts:
-            del p[0]
-        self.learn(self.following, set().union(*parts), False)
-        of = self.following.__getitem__
-        return [[head, *map(of, p)] for head, p in zip(heads, parts, strict=True)]
+        known, older = self.following, self.older
+        parts = [t.split(" ") if len(t) <= CHUNK_CHARS else self.split(t) for t in texts]
+        heads = [p.pop(0) for p in parts]
+        new = set().union(*parts).difference(known)
+        odd = set(filter(self.odd, new))
+        for k, text in enumerate(texts):
+            if len(text) <= CHUNK_CHARS and (self.odd(heads[k]) or odd and not odd.isdisjoint(parts[k])):
+                parts[k] = self.boundary.split(text)
+                heads[k] = parts[k].pop(0)
+                more = set(parts[k]).difference(known)
+                new |= more
+                odd |= set(filter(self.odd, more))
+        new -= odd
+        if older:  # what was known before the last clearing needn't be learnt again
+            known.update([(s, older[s]) for s in new if s in older])
+            new.difference_update(known)
+        self.learn(known, new, False)
+        for s in odd:
+            (known[s],) = self.encode([s], False)
+        self.learn(self.opening, set(heads).difference(self.opening), True)
+        out = [[self.opening[head], *map(known.__getitem__, p)] for head, p in zip(heads, parts, strict=True)]
+        for s in odd:  # so that the next texts with them are noticed
+            del known[s]
+        return out
 
 
 _CODERS: dict[tuple[str, str], SegmentCoder] = {}
@@ -102,9 +116,7 @@ def piece_counter(model_path: str) -> SegmentCoder:
                 out += map(len, model.encode(batch, num_threads=1))
             return out
 
-        _CODERS["counts", model_path] = SegmentCoder(
-            counts, re.compile("^ | $|  |▁"), re.compile("(?<=[^ ▁]) (?=[^ ▁])")
-        )
+        _CODERS["counts", model_path] = SegmentCoder(counts, lambda s: not s or " " in s or "▁" in s, re.compile("(?<=[^ ▁]) (?=[^ ▁])"))
     return _CODERS["counts", model_path]
 
 
@@ -121,27 +133,37 @@ def id_coder(tokenizer_path: str) -> SegmentCoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_path)
+        opens = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
+        for token, i in tokenizer.get_vocab().items():
+            opens[i] = token.startswith("\u0120")
+
+        def whole(segments: list[str]) -> Iterable[bytes]:
+            for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False):
+                yield pack(f"<{len(e)}I", *e.ids)
 
         def ids(segments: list[str], first: bool) -> list[bytes]:
             out: list[bytes] = []
-            for batch in _byte_balanced(segments if first else [" " + s for s in segments]):
-                out += [pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+            for batch in _byte_balanced(segments):
+                if not first:
+                    # Each segment begins with the only space in it, so one call tells them all apart.
+                    (e,) = tokenizer.encode_batch_fast([" ".join(["", *batch])], add_special_tokens=False)
+                    found = np.array(e.ids, "<u4")
+                    starts, raw = (np.flatnonzero(opens[found]) * 4).tolist(), found.tobytes()
+                    if len(starts) == len(batch):
+                        out += [raw[i:j] for i, j in zip(starts, [*starts[1:], len(raw)], strict=True)]
+                        continue
+                out += whole(batch if first else [" " + s for s in batch])
             return out
 
-        _CODERS["ids", tokenizer_path] = SegmentCoder(
-            ids, re.compile(r"^ | $| \s|\s "), re.compile(r"(?<=\S) (?=\S)"), re.compile(r"(?<=[^\W_])[,.;:!?*$%&#]+$")
-        )
+        _CODERS["ids", tokenizer_path] = SegmentCoder(ids, lambda s: " " in s or s != s.strip() or not s, re.compile(r"(?<=\S) (?=\S)"), ",.;:!?*$%&#")
     return _CODERS["ids", tokenizer_path]
 
 
 def _byte_balanced(segments: list[str], limit: int = 1 << 18) -> Iterable[list[str]]:
     """Cut a list into batches of about ``limit`` characters."""
-    batch, held = [], 0
-    for s in segments:
-        batch.append(s)
-        held += len(s) + 16
-        if held >= limit:
-            yield batch
-            batch, held = [], 0
-    if batch:
-        yield batch
+    ends = np.cumsum(np.fromiter(map(len, segments), np.int64, len(segments)) + 16)
+    first, done = 0, 0
+    while first < len(segments):
+        last = max(first + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        yield segments[first:last]
+        first, done = last, int(ends[last - 1])
