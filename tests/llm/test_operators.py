@@ -319,7 +319,7 @@ def test_passages_with_a_word_put_in(spark):
     ]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     items = spark.createDataFrame([("a", " ".join(passage))], "item_id string, text string")
-    got = {r.doc_id: (r.n_hit, r.n_near) for r in decontamination.judge_passages(docs, items).collect()}
+    got = {r.doc_id: (r.n_hit, r.n_near) for r in decontamination.find_contamination(docs, items, slack=1).collect()}
 
     def covered(text, slack):
         fits = lambda s, k: all(passage[k + i] in text[max(0, s + i - slack) : s + i + slack + 1] for i in range(10))

@@ -2,19 +2,21 @@
 
 The corpus is stored as a positional inverted index in shards of consecutive
 documents: for each word of a shard, its positions. A passage is looked up by
-its rarest word there; the positions of the other words, less their distance
-from it, must then agree.
+its rarest word; where a shard has that word, the positions of the other words,
+less their distance from it, must agree.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirelens.llm.tables import by_bytes, documents, map_batches, staged
@@ -61,7 +63,7 @@ def build_index(texts: DataFrame) -> DataFrame:
 
 
 class Shard(NamedTuple):
-    """One row of the index, ready for lookups."""
+    """One row of the index, ready for lookups of some of its ``terms``."""
 
     terms: dict[bytes, int]
     ends: np.ndarray
@@ -90,16 +92,43 @@ class Shard(NamedTuple):
         return starts
 
 
+class Passages(NamedTuple):
+    """Benchmark items to search for.
+
+    ``starts`` has the phrases of each word that is the rarest in them, as runs
+    of neighbouring phrases: ``item, first, end``.
+    """
+
+    items: list[tuple[str | None, list[bytes]]]
+    starts: dict[bytes, list[tuple[int, int, int]]]
+    vocabulary: pa.Array
+
+
+def plan_search(items: list[tuple[str | None, list[bytes]]], phrase_words: int) -> Passages:
+    """Find the rarest word of every phrase; rare is what few items hold."""
+    held = Counter(w for _, text in items for w in set(text))
+    starts: dict[bytes, list[tuple[int, int, int]]] = {}
+    for item, (_, text) in enumerate(items):
+        size = min(phrase_words, len(text))
+        for first in range(len(text) - size + 1 if text else 0):
+            runs = starts.setdefault(min(text[first : first + size], key=lambda w: (held[w], w)), [])
+            if runs and runs[-1][0] == item and runs[-1][2] == first:
+                runs[-1] = (item, runs[-1][1], first + 1)
+            else:
+                runs.append((item, first, first + 1))
+    return Passages(items, starts, pa.array(list(held), pa.binary()))
+
+
 def search_index(index: DataFrame, items: DataFrame, phrase_words: int = PHRASE, slack: int = 0) -> DataFrame:
     """Passages of ``items`` (``item_id, text``) in an indexed corpus.
 
     Every run of ``phrase_words`` words of an item is searched; an item with
-    fewer, but not none, is searched whole. With ``slack`` above 0, words may
-    lie that far from their places, so near matches are found as well. Returns
-    a row per document and item with a match: ``doc_id, item_id`` (a string),
-    ``spans`` (runs of matched words, as ``first, end`` word positions in the
-    document). Items without words are ignored; those without an id have a null
-    ``item_id``. Items go to the executors in blocks of bounded size.
+    fewer, but not none, is searched whole. Returns a row per document and item
+    with a match: ``doc_id, item_id`` (a string), ``spans`` and ``near`` (runs of
+    matched words, as ``first, end`` word positions in the document). ``near`` also
+    has the matches whose words lie up to ``slack`` words from their places. Items
+    without words are ignored; those without an id have a null ``item_id``. Items go
+    to the executors in blocks of bounded size.
     """
     known = items.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -107,86 +136,104 @@ def search_index(index: DataFrame, items: DataFrame, phrase_words: int = PHRASE,
     found = None
     for block in range(blocks):
         part = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        matches = _search_block(index, [(r["item_id"], words(r["text"])) for r in part.toLocalIterator()], phrase_words, slack)
+        matches = _search_block(index, plan_search([(r["item_id"], words(r["text"])) for r in part.toLocalIterator()], phrase_words), phrase_words, slack)
         found = matches if found is None else found.unionByName(matches)
     return found
 
 
-def _search_block(index: DataFrame, items: list[tuple[str, list[bytes]]], phrase_words: int, slack: int) -> DataFrame:
-    sent = index.sparkSession.sparkContext.broadcast(items)
+def _search_block(index: DataFrame, passages: Passages, phrase_words: int, slack: int) -> DataFrame:
+    sent = index.sparkSession.sparkContext.broadcast(passages)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in range(batch.num_rows):
                 array = lambda name: batch.column(name)[r].values
-                terms = {t: i for i, t in enumerate(array("terms").to_pylist())}
-                sizes = array("sizes").to_numpy()
-                shard = Shard(terms, np.cumsum(array("counts").to_numpy()), array("positions").to_numpy(), np.cumsum(sizes))
-                docs, rows = array("doc_ids"), []
-                for item, text in sent.value:
-                    rows += [(docs[d].as_py(), item, spans) for d, spans in _matches(shard, text, phrase_words, slack)]
+                terms = array("terms")
+                asked = np.flatnonzero(pc.is_in(terms, sent.value.vocabulary).to_numpy(zero_copy_only=False))
+                shard = Shard(
+                    dict(zip(terms.take(pa.array(asked)).to_pylist(), asked.tolist(), strict=True)),
+                    np.cumsum(array("counts").to_numpy()), array("positions").to_numpy(), np.cumsum(array("sizes").to_numpy()),
+                )
+                docs = array("doc_ids")
+                rows = [(docs[d].as_py(), *match) for d, *match in _matches(shard, sent.value, phrase_words, slack)]
                 if rows:
-                    kinds = [pa.int64(), pa.string(), pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["doc_id", "item_id", "spans"])
-
-    return map_batches(index, search, "doc_id bigint, item_id string, spans array<struct<first:bigint,end:bigint>>")
-
-
-def _matches(shard: Shard, text: list[bytes], phrase_words: int, slack: int) -> Iterator[tuple[int, list[dict]]]:
-    """Documents (by their place in the shard) that hold phrases of a text, with the matched runs."""
-    ids = [shard.terms.get(w, -1) for w in text]
-    size = min(phrase_words, len(ids))
-    hits, unknown = [], -1
-    for end, term in enumerate(ids, 1):
-        unknown = end - 1 if term < 0 else unknown
-        if end - size > unknown:
-            hits.append(shard.find(ids[end - size : end], slack))
-    starts = np.unique(np.concatenate(hits)) if hits else np.zeros(0, np.int64)
-    if not len(starts):
-        return
+                    spans = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
+                    kinds = [pa.int64(), pa.string(), spans, spans]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["doc_id", "item_id", "spans", "near"])
+
+    spans = "array<struct<first:bigint,end:bigint>>"
+    return map_batches(index, search, f"doc_id bigint, item_id string, spans {spans}, near {spans}")
+
+
+def _matches(shard: Shard, passages: Passages, phrase_words: int, slack: int) -> Iterator[tuple[int, str | None, list[dict], list[dict]]]:
+    """``document (by its place in the shard), item id, spans, near`` of all matches in a shard."""
+    hits: dict[int, tuple[list[np.ndarray], list[np.ndarray]]] = {}
+    for word in shard.terms.keys() & passages.starts.keys():
+        for item, first, end in passages.starts[word]:
+            text = passages.items[item][1]
+            size = min(phrase_words, len(text))
+            ids = [shard.terms.get(w, -1) for w in text[first : end + size - 1]]
+            for k in range(end - first):
+                phrase = ids[k : k + size]
+                if -1 not in phrase and len(near := shard.find(phrase, slack)):
+                    exact, loose = hits.setdefault(item, ([], []))
+                    exact.append(shard.find(phrase, 0) if slack else near)
+                    loose.append(near)
+    for item, (exact, loose) in hits.items():
+        name, text = passages.items[item]
+        size = min(phrase_words, len(text))
+        spans = _runs_by_document(shard, exact, size, 0)
+        for doc, near in _runs_by_document(shard, loose, size, slack).items():
+            yield doc, name, spans.get(doc, []), near
+
+
+def _runs_by_document(shard: Shard, hits: list[np.ndarray], size: int, slack: int) -> dict[int, list[dict]]:
+    """Matched runs of words in each document, from the places where phrases begin."""
+    starts = np.unique(np.concatenate(hits))
     # With slack, a phrase may begin or end outside the document that holds its words.
     doc = np.searchsorted(shard.doc_ends, starts + (size // 2 if slack else 0), side="right").clip(max=len(shard.doc_ends) - 1)
-    for d in np.unique(doc):
+    found: dict[int, list[dict]] = {}
+    for d in np.unique(doc).tolist():
         begin = int(shard.doc_ends[d - 1]) if d else 0
-        runs: list[dict] = []
+        runs = found.setdefault(d, [])
         for s in starts[doc == d].tolist():
             first, end = max(s - begin, 0), min(s + size, int(shard.doc_ends[d])) - begin
             if runs and first <= runs[-1]["end"]:
                 runs[-1]["end"] = max(end, runs[-1]["end"])
             else:
                 runs.append({"first": first, "end": end})
-        yield int(d), runs
+    return found
+
+
+def _covered(spans: str) -> Column:
+    """Number of words inside the runs of all items."""
+    return F.aggregate(
+        F.array_sort(F.flatten(spans)),
+        F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("end")),
+        lambda a, s: F.struct((a["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["first"], a["end"]))).alias("n"), F.greatest(a["end"], s["end"]).alias("end")),
+        lambda a: a["n"],
+    )
 
 
 def find_contamination(texts: DataFrame, items: DataFrame, phrase_words: int = PHRASE, slack: int = 0) -> DataFrame:
     """Benchmark passages in each document.
 
-    Returns ``doc_id, n_words, n_hit`` (words inside matches), ``items`` (ids
-    of the matched items, sorted as strings) for every document. Items without
-    an id count in ``n_hit`` alone. Rows with equal ids share their matches.
+    Returns ``doc_id, n_words, n_hit`` (words inside matches), ``items`` (ids of the
+    matched items, sorted as strings) and ``n_near`` for every document. ``n_near``
+    also counts the words of matches that lie up to ``slack`` words from their
+    places. Items without an id count in the words alone. Rows with equal ids share
+    their matches. An empty corpus gives an empty result.
     """
-    return _contamination(staged(build_index(texts), "positional_index"), items, phrase_words, slack)
-
-
-def _contamination(index: DataFrame, items: DataFrame, phrase_words: int = PHRASE, slack: int = 0) -> DataFrame:
+    index = staged(build_index(texts), "positional_index")
     sizes = index.select(F.explode(F.arrays_zip("doc_ids", "sizes")).alias("d")).select(F.col("d.doc_ids").alias("doc_id"), F.col("d.sizes").cast("bigint").alias("n_words"))
-    return sizes.join(_spans_by_document(index, items, phrase_words, slack), "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
-    )
-
-
-def _spans_by_document(index: DataFrame, items: DataFrame, phrase_words: int, slack: int) -> DataFrame:
-    """``doc_id, n_hit, items`` of the documents with matches."""
     found = search_index(index, items, phrase_words, slack).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("item_id")).alias("items"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans")
-    )
-    covered = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("end")),
-        lambda a, s: F.struct((a["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["first"], a["end"]))).alias("n"), F.greatest(a["end"], s["end"]).alias("end")),
-        lambda a: a["n"],
+        F.array_sort(F.collect_set(F.when(F.size("spans") > 0, F.col("item_id")))).alias("items"),
+        F.collect_list("spans").alias("spans"), F.collect_list("near").alias("near"),
+    ).select("doc_id", _covered("spans").alias("n_hit"), "items", _covered("near").alias("n_near"))
+    return sizes.join(found, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("n_near", F.lit(0)).alias("n_near"),
     )
-    return found.select("doc_id", covered.alias("n_hit"), "items")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,16 +242,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``n_near`` also counts passages whose words lie up to one place off, as
     where a word was put in or left out.
     """
-    return judge_passages(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark", "item_id", "text"))
-
-
-def judge_passages(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Exact and near passages of ``items`` in each document, as :func:`benchmark_contamination` gives them."""
-    index = staged(build_index(texts), "positional_index")
-    near = _spans_by_document(index, items, PHRASE, slack=1).select("doc_id", F.col("n_hit").alias("n_near"))
-    found = _contamination(index, items).join(near, "doc_id", "left")
+    found = find_contamination(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark", "item_id", "text"), slack=1)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
-        F.coalesce("n_near", F.lit(0)).alias("n_near"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near",
     )
