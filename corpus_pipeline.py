@@ -22,30 +22,36 @@ from wirelens.operators.joins import join_lookup
 from wirelens.sources.tables import read_table
 
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Write the documents with a number of their own as ``row``, in the order of their ids.
+    """The documents with a number of their own as ``_row``, in the order of their ids.
 
-    Ids may be missing or stand for several texts, so the stages tell documents
-    apart by this number.
+    That is the id itself, unless ids are missing or stand for several rows; the
+    documents are then written with new numbers.
     """
+    docs = docs.select(*COLUMNS)
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("bigint"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    return staged(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id()), "numbered_documents")
+    return staged(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
 
 
 def _by_row(numbered: DataFrame) -> DataFrame:
-    """The texts with their ``row`` as ``doc_id``."""
-    return numbered.select(F.col("row").alias("doc_id"), "text")
+    """The texts with their number as ``doc_id``."""
+    return numbered.select(F.col("_row").alias("doc_id"), "text")
 
 
 def _without(numbered: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents whose row is not among the ``doc_id`` of ``found``."""
-    dropped = staged(found.select(F.col("doc_id").alias("row")), "dropped_documents")
-    return join_lookup(numbered, dropped, "row", "left_anti").drop("row")
+    """The documents whose number is not among the ``doc_id`` of ``found``."""
+    dropped = staged(found.select(F.col("doc_id").alias("_row")), "dropped_documents")
+    return join_lookup(numbered, dropped, "_row", "left_anti").select(*COLUMNS)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
-    return drop_rejected(docs)
+    return drop_rejected(docs.select(*COLUMNS))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +62,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 100 bytes or more that an earlier text already holds."""
-    numbered = _numbered(docs).withColumnsRenamed({"doc_id": "given_id", "row": "doc_id"})
+    numbered = _numbered(docs).withColumnsRenamed({"doc_id": "given_id", "_row": "doc_id"})
     kept = remove_repeats(numbered, carry=("given_id", "lang", "source"), whole_characters=True)
     text = F.col("kept").cast("string")
     return kept.select(F.col("carried.given_id").alias("doc_id"), text.alias("text"), "carried.lang", "carried.source", F.length(text).cast("bigint").alias("n_chars"))
