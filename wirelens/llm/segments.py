@@ -16,8 +16,8 @@ from struct import pack
 import numpy as np
 
 #: Segments, and their characters, that a worker learns before it forgets those that it hasn't met since the last time.
-MAX_SEGMENTS = 700_000
-MAX_CHARS = 24 << 20
+MAX_SEGMENTS = 300_000
+MAX_CHARS = 12 << 20
 #: Characters of one text that are cut into segments at a time.
 CHUNK_CHARS = 1 << 20
 
