@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -250,6 +251,32 @@ def test_quality_classifier_on_held_out_documents(spark):
     assert len(kept) == 301 and all(kept[i] == (i % 3 > 0) for i in range(100, 300))
 
 
+def test_shares_leave_the_document_out(spark):
+    """Posteriors of made-up sites and sections, some with a single document, against plain sums."""
+    rng = random.Random(9)
+    word = lambda good: rng.choice(["clear", "report", "rose"] if rng.random() < good else ["BUY!!", "NOW***"])
+    data = [(i, " ".join(word(rng.choice([0.2, 0.8])) for _ in range(9)), f"s{i % 5}" if i else "alone", rng.choice("ab")) for i in range(120)]
+    labels = spark.createDataFrame([(i, int(i % 2), 0) for i in range(60)], "doc_id int, quality int, toxic int")
+    got = quality_classifier.classify(spark.createDataFrame(data, "doc_id int, text string, site string, section string"), labels).toPandas()
+    got = got.merge(pd.DataFrame(data, columns=["doc_id", "text", "site", "section"]), on="doc_id")
+
+    def weight(groups):
+        sizes, sums, q = groups.size(), groups.sum(), got.text_quality
+        within = max(1e-9, ((q**2).sum() - (sums**2 / sizes).sum()) / (len(q) - len(sizes)))
+        spread = ((sums**2 / sizes).sum() - q.sum() ** 2 / len(q) - (len(sizes) - 1) * within) / (len(q) - (sizes**2).sum() / len(q))
+        return min(1e6, max(1.0, within / max(1e-9, spread)))
+
+    overall = got.text_quality.mean()
+    of_site, of_section = weight(got.groupby("site").text_quality), weight(got.groupby(["site", "section"]).text_quality)
+    for r in got.itertuples():
+        site = got[(got.site == r.site) & (got.doc_id != r.doc_id)]
+        share = (site.text_quality.sum() + of_site * overall) / (len(site) + of_site)
+        section = site[site.section == r.section]
+        below = (section.text_quality.sum() + of_section * share) / (len(section) + of_section)
+        assert abs(r.site_share - share) < 1e-6 and abs(r.section_share - below) < 1e-6
+        assert r.doc_id or abs(below - overall) < 1e-6  # nothing else is known of a document alone on its site
+
+
 def test_near_duplicates(docs, rows):
     sets = {}
     for i, text in rows:

@@ -35,7 +35,7 @@ _CODES: dict[str, int] = {}
 
 def _code(word: str) -> int:
     """Features of a word: its hashed text without outer punctuation, and its hashed shape (``The!!`` is ``Aa!!``)."""
-    shape = _DIGITS.sub("0", _UPPER.sub("A", _LOWER.sub("a", word[:64])))
+    shape = _DIGITS.sub("0", _UPPER.sub("A", _LOWER.sub("a", word)))
     text = _EDGES.sub("", word.lower())
     return zlib.crc32(text.encode()) % WORDS * SHAPES + zlib.crc32(shape.encode()) % SHAPES
 
@@ -98,12 +98,10 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def shrunk_shares(scored: DataFrame, groups: list[str], value: str, prior: DataFrame, on: list[str]) -> DataFrame:
-    """Posterior mean of ``value`` in each group, shrunk towards the ``prior`` column of the group above.
+def group_sums(scored: DataFrame, groups: list[str], value: str, name: str) -> tuple[DataFrame, float]:
+    """``{name}_n`` and ``{name}_sum`` of ``value`` in each group, and how many documents the prior above counts as.
 
-    ``prior`` has the columns ``on`` (of ``groups``) and ``prior``. The prior
-    counts as many documents as the variance within groups is times that
-    between them.
+    That is as many as the variance within groups is times that between them.
     """
     sums = scored.groupBy(*groups).agg(F.count("*").alias("_n"), F.sum(value).alias("_s"), F.sum(F.col(value) ** 2).alias("_q"))
     total = sums.agg(
@@ -113,9 +111,12 @@ def shrunk_shares(scored: DataFrame, groups: list[str], value: str, prior: DataF
     n, g = total["n"] or 1, total["g"]
     within = max(1e-9, ((total["q"] or 0) - (total["between"] or 0)) / max(1, n - g))
     spread = ((total["between"] or 0) - (total["s"] or 0) ** 2 / n - (g - 1) * within) / max(1e-9, n - (total["n2"] or 0) / n)
-    weight = min(1e6, max(1.0, within / max(1e-9, spread)))
-    joined = sums.join(prior, on) if on else sums.withColumn("prior", F.lit(prior.first()["prior"]))
-    return joined.select(*groups, ((F.col("_s") + weight * F.col("prior")) / (F.col("_n") + weight)).alias("share"))
+    return sums.select(*groups, F.col("_n").alias(f"{name}_n"), F.col("_s").alias(f"{name}_sum")), min(1e6, max(1.0, within / max(1e-9, spread)))
+
+
+def _share_of_others(name: str, value: str, weight: float, prior: Column) -> Column:
+    """Posterior mean of ``value`` in a document's group without the document itself, shrunk towards ``prior``."""
+    return (F.col(f"{name}_sum") - F.col(value) + weight * prior) / (F.col(f"{name}_n") - 1 + weight)
 
 
 def classify(texts: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
@@ -125,8 +126,8 @@ def classify(texts: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELL
     quality, toxic`` (1 or 0; other rows are ignored). The text model is
     fitted on at most ``max_labelled`` labelled documents, spread over all ids
     by hash; everything else uses all documents. Returns ``doc_id,
-    text_quality, site_share, section_share, quality, toxic, kept``; a document
-    is kept if ``quality`` is at least and ``toxic`` under 0.5. A null text
+    text_quality, site_share, section_share, quality, toxic, kept``. The shares are
+    those of the other documents there, so no text counts twice. A document is kept if ``quality`` is at least and ``toxic`` under 0.5. A null text
     counts as empty; null sites and sections form groups of their own. Without
     labels, every score is 0.5 or near it.
     """
@@ -150,14 +151,15 @@ def classify(texts: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELL
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     scored = staged(map_batches(rows, score, f"doc_id {kind}, site string, section string, text_quality double, toxic double"), "text_scores")
-    everywhere = scored.agg(F.coalesce(F.avg("text_quality"), F.lit(0.5)).alias("prior"))
-    overall = F.lit(everywhere.first()["prior"])
-    sites = shrunk_shares(scored, ["site"], "text_quality", everywhere, []).withColumnRenamed("share", "site_share")
-    sections = shrunk_shares(scored, ["site", "section"], "text_quality", sites.withColumnRenamed("site_share", "prior"), ["site"])
-    groups = sections.withColumnRenamed("share", "section_share").join(sites, "site")
+    overall = F.lit(scored.agg(F.coalesce(F.avg("text_quality"), F.lit(0.5))).first()[0])
+    sites, site_weight = group_sums(scored, ["site"], "text_quality", "site")
+    sections, section_weight = group_sums(scored, ["site", "section"], "text_quality", "section")
+    judged = scored.join(sections.join(sites, "site"), ["site", "section"])
+    judged = judged.withColumn("site_share", _share_of_others("site", "text_quality", site_weight, overall))
+    judged = judged.withColumn("section_share", _share_of_others("section", "text_quality", section_weight, F.col("site_share")))
     # The text's log-odds assume the corpus's share of good documents; the section's takes its place.
     odds = _logit(F.col("text_quality")) + _logit(F.col("section_share")) - _logit(overall)
-    judged = scored.join(groups, ["site", "section"]).withColumn("quality", 1 / (1 + F.exp(-odds)))
+    judged = judged.withColumn("quality", 1 / (1 + F.exp(-odds)))
     return judged.select(
         "doc_id", "text_quality", "site_share", "section_share", "quality", "toxic",
         ((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5)).alias("kept"),
@@ -166,5 +168,5 @@ def classify(texts: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELL
 
 def corpus_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, with its source as site and its language as section."""
-    texts = documents(spark, tables_dir).withColumnsRenamed({"source": "site", "lang": "section"})
+    texts = documents(spark, tables_dir).select("doc_id", "text", F.col("source").alias("site"), F.col("lang").alias("section"))
     return classify(texts, read_table(spark, tables_dir, "labels"))
