@@ -6,7 +6,9 @@ every set's elements by a global order (rarest first), and keep a prefix of
 least ``t`` always share an element of their prefixes, so joining on prefix
 elements finds every such pair, and each candidate is then verified exactly.
 Rare-first order keeps the join keys selective even when some shingles are
-very common.
+very common. Behind the first element that two sets share lie all others, so
+pairs that meet too late in either set, as texts from one template do, are
+left out before they are counted as candidates.
 """
 
 from __future__ import annotations
@@ -35,16 +37,19 @@ def similar_pairs(sets: DataFrame, key: list[str], threshold: float) -> DataFram
     pref = ordered.select(
         *key,
         n.alias("_n"),
-        F.explode(F.transform(F.slice("_o", 1, prefix_len), lambda s: s["e"])).alias("e"),
+        F.posexplode(F.transform(F.slice("_o", 1, prefix_len), lambda s: s["e"])).alias("_at", "e"),
     )
-    a = pref.select(*[F.col(k).alias(f"a_{k}") for k in key], F.col("_n").alias("_na"), "e")
-    b = pref.select(*[F.col(k).alias(f"b_{k}") for k in key], F.col("_n").alias("_nb"), "e")
+    left = F.col("_n") - F.col("_at")  # elements from this one on
+    a = pref.select(*[F.col(k).alias(f"a_{k}") for k in key], F.col("_n").alias("_na"), left.alias("_la"), "e")
+    b = pref.select(*[F.col(k).alias(f"b_{k}") for k in key], F.col("_n").alias("_nb"), left.alias("_lb"), "e")
     order_ab = F.struct(*[F.col(f"a_{k}") for k in key]) < F.struct(*[F.col(f"b_{k}") for k in key])
     # Length filter: J >= t needs t * |A| <= |B| <= |A| / t.
     fits = (F.col("_nb") >= F.lit(threshold) * F.col("_na")) & (
         F.col("_na") >= F.lit(threshold) * F.col("_nb")
     )
-    cand = a.join(b, "e").where(order_ab & fits).select(
+    # J >= t also needs t * (|A| + |B|) / (1 + t) shared elements, all of them from the first one on.
+    enough = F.least("_la", "_lb") * (1 + threshold) >= F.lit(threshold) * (F.col("_na") + F.col("_nb")) - 1e-6
+    cand = a.join(b, "e").where(order_ab & fits & enough).select(
         *[f"a_{k}" for k in key], *[f"b_{k}" for k in key]
     ).distinct()
     sa = sets.select(*[F.col(k).alias(f"a_{k}") for k in key], F.col("elems").alias("_ea"))
