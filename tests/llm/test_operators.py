@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import gzip
 import hashlib
 import os
@@ -383,3 +384,21 @@ def test_empty_tables(spark, docs, tokenizers):
     assert quality_rules.judge_quality(none).count() == 0
     assert decontamination.find_contamination(none, spark.createDataFrame([], "item_id int, text string")).count() == 0
     assert quality_classifier.classify(none.selectExpr("*", "source site", "lang section"), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")).count() == 0
+
+
+def test_near_duplicates_from_one_template(spark):
+    """Made-up texts that share a template, some too far apart to link, against all pairs."""
+    rng = random.Random(12)
+    texts = []
+    for k in range(160):
+        words = [f"t{i}" for i in range(rng.choice([12, 16, 16, 24]))]
+        texts.append(" ".join(words + [f"x{k % 40}y{i}" for i in range(rng.randint(0, 5))]))
+    sets = [set(near_duplicates.shingles(t)) for t in texts]
+    family = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and family[a] != family[b]:
+            low, high = sorted((family[a], family[b]))
+            family = [low if f == high else f for f in family]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.link_near_duplicates(docs).collect()}
+    assert got == dict(enumerate(family)) and len(set(family)) > 1

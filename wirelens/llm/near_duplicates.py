@@ -188,6 +188,10 @@ def link_near_duplicates(texts: DataFrame, percent: int = 75, common_shingles: i
     # behind it, so both sets need enough shingles left from there on.
     reach = (100 + percent) * F.col("left") - percent * F.col("n")
     held = placed.groupBy("shingle", "component").agg(F.min("n").alias("low"), F.max(reach).alias("reach"))
+    # Texts from one template often fall short of even the smallest set on their common shingles.
+    # They are left out before families meet, so that they aren't paired with each other.
+    least = placed.groupBy("shingle").agg(F.min("n").alias("least"))
+    held = staged(held.join(least, "shingle").where(F.col("reach") >= percent * F.col("least")), "families_in_reach")
     whole = lambda s: held.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "low", "reach")))
     met = whole("a").join(whole("b"), "shingle").where(
         f"component_a < component_b and reach_a >= {percent} * low_b and reach_b >= {percent} * low_a"
