@@ -39,7 +39,7 @@ def find_templates(texts: DataFrame, least: int = LEAST, share: float = SHARE) -
     place = ["kind", "size", "at", "gap"]
     near = "transform(slice(words, 1, greatest(0, size(words) - {0})), (w, i) -> struct(i as at, {0} as gap, w as first, words[i + {0}] as second))"
     pairs = forms.select("id", "kind", F.size("words").alias("size"), "lines", F.inline(F.concat(*(F.expr(near.format(gap)) for gap in (1, 2)))))
-    counts = pairs.groupBy(*place, "first", "second").agg(F.sum("lines").alias("n"))
+    counts = pairs.groupBy(*place, "first", "second").agg(F.sum("lines").alias("n")).checkpoint()
     after = counts.groupBy(*place, "first").agg(F.sum("n").alias("n_first"))
     before = counts.groupBy(*place, "second").agg(F.sum("n").alias("n_second"))
     ties = counts.where(F.col("n") >= least).join(after, [*place, "first"]).join(before, [*place, "second"])
