@@ -11,11 +11,12 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from wirelens.llm import decontamination, near_duplicates, packing, quality_classifier, quality_rules, repeated_spans, segments, token_counts, token_store, url_rules, warc
+from wirelens.llm import decontamination, near_duplicates, packing, quality_classifier, quality_rules, repeated_spans, segments, tables, token_counts, token_store, url_rules, warc
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, id bigint, n int"
 
@@ -338,6 +339,14 @@ def test_benchmark_passages(spark, docs, rows):
     assert near.count() == 0  # the inserted word itself is unknown
 
 
+def test_wide_rows_share_small_row_groups(spark):
+    """Readers decode whole row groups, so a few large rows must not wait for a hundredth."""
+    stored = tables.staged(spark.range(30).coalesce(1), "wide_rows", wide=True)
+    (file,) = stored.inputFiles()
+    found = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert stored.count() == 30 and max(found.row_group(i).num_rows for i in range(found.num_row_groups)) <= tables.WIDE_ROWS
+
+
 def test_passages_with_a_word_put_in(spark):
     """Made-up documents: a passage as it is, with one word put in, with two, and with one left out."""
     passage, other = [f"p{i}" for i in range(30)], [f"o{i}" for i in range(12)]

@@ -224,7 +224,7 @@ def find_contamination(texts: DataFrame, items: DataFrame, phrase_words: int = P
     places. Items without an id count in the words alone. Rows with equal ids share
     their matches. An empty corpus gives an empty result.
     """
-    index = staged(build_index(texts), "positional_index")
+    index = staged(build_index(texts), "positional_index", wide=True)
     sizes = index.select(F.explode(F.arrays_zip("doc_ids", "sizes")).alias("d")).select(F.col("d.doc_ids").alias("doc_id"), F.col("d.sizes").cast("bigint").alias("n_words"))
     found = search_index(index, items, phrase_words, slack).groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.when(F.size("spans") > 0, F.col("item_id")))).alias("items"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirelens.llm.segments import id_coder
-from wirelens.llm.tables import by_bytes, documents, map_batches
+from wirelens.llm.tables import WIDE_ROWS, by_bytes, documents, map_batches
 from wirelens.operators.joins import join_lookup
 from wirelens.session import job_dir
 
@@ -124,7 +124,7 @@ def write_token_blocks(texts: DataFrame, path: str, tokenizer_path: str, end_id:
     schema = pa.schema([(name, arrow[kind]) for name, kind in map(str.split, BLOCK_SCHEMA.split(","))])
     rows = texts.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    map_batches(ordered, blocks, BLOCK_SCHEMA).write.parquet(path)
+    map_batches(ordered, blocks, BLOCK_SCHEMA).write.option("parquet.block.row.count.limit", WIDE_ROWS).parquet(path)
 
 
 def _placed_blocks(spark: SparkSession, path: str) -> DataFrame:
