@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from wirelens.plans import templates
+from wirelens.session import checkpoint_root
 
 SCHEMA = "kind string, text string"
 
@@ -66,6 +68,16 @@ def test_against_a_plain_count(spark):
     assert templates.find_templates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pairs_that_are_rare_are_not_stored(spark):
+    """Made-up texts without any form leave little more than themselves on disk."""
+    rng = random.Random(5)
+    rows = [("line", " ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(12))) for _ in range(4000)]
+    written = lambda: sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*") if f.is_file())
+    before = written()
+    assert templates.find_templates(spark.createDataFrame(rows, SCHEMA)).count() == 0
+    assert written() - before < 4 * sum(len(text) for _, text in rows)
+
+
 def test_archive(spark, sf01):
     got = table(templates.line_templates(spark, sf01))
     assert ("line", "* Wire") in got and all(lines >= templates.LEAST for _, lines, _ in got.values())

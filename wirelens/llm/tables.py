@@ -14,13 +14,12 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wirelens.session import job_dir
+from wirelens.session import WIDE_ROWS, staged
 from wirelens.sources.tables import read_table
 
 #: Bytes of text that a task holds as Python objects at a time.
 BATCH_BYTES = 4 << 20
-#: Rows of a row group where each row takes megabytes. Readers decode a whole row group at once.
-WIDE_ROWS = 4
+__all__ = ["WIDE_ROWS", "by_bytes", "documents", "map_batches", "staged"]
 _SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -29,21 +28,6 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-def staged(df: DataFrame, name: str, wide: bool = False) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    ``wide`` is for rows of megabytes: few of them then share a row group, as
-    Spark's writer looks at the size of a row group only after 100 rows.
-
-    This cuts the lineage: later steps, and tasks repeated after an executor
-    is lost, read the written files instead of recomputing the input. The
-    files stay until the folder is cleared between jobs.
-    """
-    path = job_dir(df.sparkSession, name, fresh=True)
-    (df.write.option("parquet.block.row.count.limit", WIDE_ROWS) if wide else df.write).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` that also sends this library to the executors, once per application.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
 from wirelens.plans.headlines import select_headlines
-from wirelens.session import checkpoint_root
+from wirelens.session import staged
 from wirelens.sources import tables
 
 #: Lines that must follow a template.
@@ -28,25 +28,30 @@ def find_templates(texts: DataFrame, least: int = LEAST, share: float = SHARE) -
     words without digits as other places, and ``lines`` texts that follow it.
     Null and empty texts follow none.
     """
-    checkpoint_root(texts.sparkSession)
     shape = F.regexp_replace("text", r"[0-9]+(?:[.,/:-]*[0-9]+)*", "#")
     words = F.regexp_extract_all(shape, F.lit(r"[^ \t-\r]+"), F.lit(0))
     forms = texts.select("kind", words.alias("words"), "text").where(F.size("words") > 1)
     forms = forms.groupBy("kind", "words").agg(F.count("*").alias("lines"), F.min("text").alias("example"))
     # The numbers must not change when a task is repeated, so the table is written first.
-    forms = forms.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    forms = staged(forms.withColumn("id", F.monotonically_increasing_id()), "text_forms")
 
     place = ["kind", "size", "at", "gap"]
+    # How many texts have a word in a place; rarer ones are in no pair that counts.
+    cells = forms.select("kind", F.size("words").alias("size"), "lines", F.posexplode("words").alias("at", "word"))
+    cells = cells.groupBy("kind", "size", "at", "word").agg(F.sum("lines").alias("n")).where(F.col("n") >= least)
+    cells = staged(cells, "words_in_place")
     near = "transform(slice(words, 1, greatest(0, size(words) - {0})), (w, i) -> struct(i as at, {0} as gap, w as first, words[i + {0}] as second))"
     pairs = forms.select("id", "kind", F.size("words").alias("size"), "lines", F.inline(F.concat(*(F.expr(near.format(gap)) for gap in (1, 2)))))
-    counts = pairs.groupBy(*place, "first", "second").agg(F.sum("lines").alias("n")).checkpoint()
-    after = counts.groupBy(*place, "first").agg(F.sum("n").alias("n_first"))
-    before = counts.groupBy(*place, "second").agg(F.sum("n").alias("n_second"))
-    ties = counts.where(F.col("n") >= least).join(after, [*place, "first"]).join(before, [*place, "second"])
+    counts = staged(pairs.groupBy(*place, "first", "second").agg(F.sum("lines").alias("n")).where(F.col("n") >= least), "frequent_pairs")
+    after = cells.select("kind", "size", "at", F.col("word").alias("first"), F.col("n").alias("n_first"))
+    before = cells.select("kind", "size", F.col("at").alias("_to"), F.col("word").alias("second"), F.col("n").alias("n_second"))
+    ties = counts.withColumn("_to", F.col("at") + F.col("gap"))
+    ties = ties.join(after, ["kind", "size", "at", "first"]).join(before, ["kind", "size", "_to", "second"])
     stays = F.array_compact(
         F.array(F.when(F.col("n") >= share * F.col("n_second"), F.col("at")), F.when(F.col("n") >= share * F.col("n_first"), F.col("at") + F.col("gap")))
     )
-    ties = ties.select(*place, "first", "second", stays.alias("stays")).where(F.size("stays") > 0)
+    # Few pairs are left, and their written size is known: mostly they go to the texts, not the texts to them.
+    ties = staged(ties.select(*place, "first", "second", stays.alias("stays")).where(F.size("stays") > 0), "word_ties")
     fixed = pairs.join(ties, [*place, "first", "second"]).groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("stays"))).alias("fixed"))
 
     cut = F.expr("transform(words, (w, i) -> if(contains(w, '#') or array_contains(fixed, i), w, '*'))")
