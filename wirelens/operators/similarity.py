@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelens.session import checkpoint_root
+from wirelens.session import checkpoint_root, staged
 
 
 def similar_pairs(sets: DataFrame, key: list[str], threshold: float) -> DataFrame:
@@ -26,19 +26,15 @@ def similar_pairs(sets: DataFrame, key: list[str], threshold: float) -> DataFram
     BIGINT element ids). Returns ``a_<key>``, ``b_<key>`` (with a < b) and
     the exact ``jaccard``.
     """
-    one = sets.select(*key, F.explode("elems").alias("e"))
-    freq = one.groupBy("e").agg(F.count("*").alias("_df"))
-    ranked = one.join(freq, "e")
-    ordered = ranked.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.struct("_df", "e"))).alias("_o")
-    )
-    n = F.size("_o")
-    prefix_len = n - F.ceil(F.lit(threshold) * n) + 1
-    pref = ordered.select(
-        *key,
-        n.alias("_n"),
-        F.posexplode(F.transform(F.slice("_o", 1, prefix_len), lambda s: s["e"])).alias("_at", "e"),
-    )
+    n = F.size("elems")
+    one = sets.select(*key, n.alias("_n"), F.explode("elems").alias("e"))
+    # Elements of one set alone come first in its order and never meet another, so only the others are looked at.
+    freq = staged(one.groupBy("e").agg(F.count("*").alias("_df")).where("_df > 1"), "shared_elements")
+    shared = one.join(freq, "e").groupBy(*key, "_n").agg(F.array_sort(F.collect_list(F.struct("_df", "e"))).alias("_o"))
+    prefix_len = F.col("_n") - F.ceil(F.lit(threshold) * F.col("_n")) + 1
+    pref = shared.select(*key, "_n", (F.col("_n") - F.size("_o")).alias("_alone"), prefix_len.alias("_prefix"), F.posexplode("_o").alias("_at", "_s"))
+    pref = pref.withColumn("_at", F.col("_at") + F.col("_alone")).where("_at < _prefix").select(*key, "_n", "_at", F.col("_s.e").alias("e"))
+    pref = staged(pref, "set_prefixes")
     left = F.col("_n") - F.col("_at")  # elements from this one on
     a = pref.select(*[F.col(k).alias(f"a_{k}") for k in key], F.col("_n").alias("_na"), left.alias("_la"), "e")
     b = pref.select(*[F.col(k).alias(f"b_{k}") for k in key], F.col("_n").alias("_nb"), left.alias("_lb"), "e")
