@@ -15,9 +15,10 @@ from wirelens.plans.archive import (
     RECORD_META_SQL,
     RECORD_STATUS_SQL,
     article_table,
+    article_words,
 )
 from wirelens.plans.headlines import lexicon_load, scored_headlines
-from wirelens.session import job_dir
+from wirelens.session import job_dir, staged
 from wirelens.sinks import versioned
 from wirelens.sources import tables
 
@@ -29,9 +30,7 @@ def body_words(
     spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
 ) -> DataFrame:
     """``source_file, news_no, word``: kept words of every article body."""
-    a = article_table(spark, tables_dir, block_lines)
-    w = a.select(*KEY, F.explode(corpus_words("body")).alias("word"))
-    return join_lookup(w, tables.stop_words(spark, tables_dir), "word", "left_anti")
+    return article_words(spark, tables_dir, block_lines).select(*KEY, F.explode("words").alias("word"))
 
 
 def body_term_freqs(
@@ -63,15 +62,12 @@ def tfidf_top_terms(
     row per vocabulary word and are joined by word (broadcast only when the
     vocabulary is small).
     """
-    arts = article_table(spark, tables_dir, block_lines)
-    n = arts.agg(F.count("*").alias("_n"))
-    tf = body_term_freqs(spark, tables_dir, block_lines)
-    df_ = tf.groupBy("word").agg(F.count("*").alias("_df"))
-    w_doc = Window.partitionBy(*KEY)
-    x = join_derived(tf, df_, "word").withColumn("_len", F.sum("tf").over(w_doc))
-    # ``n`` is a single row, so broadcasting it is always safe.
-    x = x.join(F.broadcast(n), F.lit(True))
-    x = x.withColumn("tfidf", (F.col("tf") / F.col("_len")) * F.log(F.col("_n") / F.col("_df")))
+    arts = staged(article_words(spark, tables_dir, block_lines), "article_words")
+    n = arts.count()
+    df_ = arts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("_df"))
+    tf = arts.select(*KEY, F.size("words").alias("_len"), F.explode("words").alias("word")).groupBy(*KEY, "_len", "word").agg(F.count("*").alias("tf"))
+    x = join_derived(tf, df_, "word")
+    x = x.withColumn("tfidf", (F.col("tf") / F.col("_len")) * F.log(F.lit(n) / F.col("_df")))
     w = Window.partitionBy(*KEY).orderBy(F.col("tfidf").desc(), "word")
     r = x.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return r.select(*KEY, F.col("rank").cast("int"), "word", "tfidf")
