@@ -13,14 +13,11 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wirelens.functions.text import corpus_words
-from wirelens.operators.joins import join_lookup
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
 from wirelens.operators.similarity import connected_components, similar_pairs
-from wirelens.plans.archive import article_table
+from wirelens.plans.archive import article_words
 from wirelens.plans.headlines import headline_word_cooccurrence, lexicon_load
-from wirelens.session import checkpoint_root
-from wirelens.sources import tables
+from wirelens.session import checkpoint_root, staged
 
 KEY = ["source_file", "news_no"]
 SHINGLE = 5
@@ -30,11 +27,7 @@ def body_sequences(
     spark: SparkSession, tables_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
 ) -> DataFrame:
     """``source_file, news_no, words``: each body's kept words in order."""
-    arts = article_table(spark, tables_dir, block_lines)
-    w = arts.select(*KEY, F.posexplode(corpus_words("body")).alias("pos", "word"))
-    w = join_lookup(w, tables.stop_words(spark, tables_dir), "word", "left_anti")
-    g = w.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_w"))
-    return g.select(*KEY, F.transform("_w", lambda s: s["word"]).alias("words"))
+    return article_words(spark, tables_dir, block_lines).where(F.size("words") > 0)
 
 
 def shingle_sets(
@@ -73,11 +66,16 @@ def near_duplicate_articles(
 
 
 def _distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``node, rep`` of every article, and the distinct sets under the smallest key that holds them."""
+    """``node, rep`` of every article, and the distinct sets under the smallest key that holds them.
+
+    Sets are told apart by a 128-bit digest, so whole sets aren't shuffled.
+    """
     node = F.struct(F.col("source_file").alias("f"), F.col("news_no").alias("n"))
-    reps = sets.groupBy("elems").agg(F.min(node).alias("rep"))
-    holders = sets.join(reps, "elems").select(node.alias("node"), "rep")
-    return holders, reps.select(F.col("rep.f").alias("source_file"), F.col("rep.n").alias("news_no"), "elems")
+    sets = staged(sets.withColumn("digest", F.unhex(F.md5(F.array_join("elems", ",")))), "shingle_sets")
+    reps = sets.groupBy("digest").agg(F.min(node).alias("rep"))
+    holders = staged(sets.select(node.alias("node"), "digest").join(reps, "digest").select("node", "rep"), "set_holders")
+    copies = holders.where("node != rep").select(F.col("node.f").alias("source_file"), F.col("node.n").alias("news_no"))
+    return holders, sets.drop("digest").join(copies, KEY, "left_anti")
 
 
 def near_duplicate_clusters(
