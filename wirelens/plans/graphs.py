@@ -17,7 +17,7 @@ from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
 from wirelens.operators.similarity import connected_components, similar_pairs
 from wirelens.plans.archive import article_words
 from wirelens.plans.headlines import headline_word_cooccurrence, lexicon_load
-from wirelens.session import checkpoint_root, staged
+from wirelens.session import staged
 
 KEY = ["source_file", "news_no"]
 SHINGLE = 5
@@ -118,11 +118,10 @@ def keyword_rank(
 ) -> DataFrame:
     """Top body words by weighted PageRank on the word-adjacency graph.
 
-    Each round is one join of the transition table with the scores and one
-    aggregation; scores are checkpointed each round, and the loop stops when
+    Each round is one join of the edges with the scores and one
+    aggregation; scores are written each round, and the loop stops when
     no score moves by more than ``tol``.
     """
-    checkpoint_root(spark)
     seq = body_sequences(spark, tables_dir, block_lines)
     steps = seq.select(
         F.explode(
@@ -132,24 +131,23 @@ def keyword_rank(
             )
         ).alias("p")
     ).select("p.u", "p.w").where(F.col("u") != F.col("w"))
-    both = steps.unionByName(steps.select(F.col("w").alias("u"), F.col("u").alias("w")))
-    weights = both.groupBy("u", "w").agg(F.count("*").alias("weight"))
-    out_w = weights.groupBy("u").agg(F.sum("weight").alias("_wu"))
-    trans = weights.join(out_w, "u").select("u", "w", (F.col("weight") / F.col("_wu")).alias("p")).checkpoint()
-    nodes = out_w.select(F.col("u").alias("word")).checkpoint()
+    # Each edge is counted in one direction and then turned round.
+    edges = steps.groupBy(F.least("u", "w").alias("u"), F.greatest("u", "w").alias("w")).agg(F.count("*").alias("weight"))
+    edges = staged(edges, "word_edges")
+    weights = edges.unionByName(edges.select(F.col("w").alias("u"), F.col("u").alias("w"), "weight"))
+    out_w = staged(weights.groupBy("u").agg(F.sum("weight").alias("_wu")), "word_weights")
+    nodes = out_w.select(F.col("u").alias("word"), "_wu")
     v = nodes.count()
     if v == 0:
         return spark.createDataFrame([], "rank int, word string, score double")
     base = (1.0 - damping) / v
-    scores = nodes.select("word", F.lit(1.0 / v).alias("score"))
+    scores = staged(nodes.select("word", "_wu", F.lit(1.0 / v).alias("score")), "word_scores")
     while True:
-        nxt = (
-            trans.join(scores.withColumnRenamed("word", "u"), "u")
-            .groupBy(F.col("w").alias("word"))
-            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score"))
-            .checkpoint()
-        )
-        delta = nxt.join(scores.withColumnRenamed("score", "_old"), "word").agg(
+        # Written scores have a known size, so they go to the edges and the edges stay where they are.
+        given = scores.select(F.col("word").alias("u"), (F.col("score") / F.col("_wu")).alias("_share"))
+        got = weights.join(given, "u").groupBy(F.col("w").alias("word")).agg((F.lit(base) + F.lit(damping) * F.sum(F.col("_share") * F.col("weight"))).alias("score"))
+        nxt = staged(got.join(nodes, "word").select("word", "_wu", "score"), "word_scores")
+        delta = nxt.join(scores.select("word", F.col("score").alias("_old")), "word").agg(
             F.max(F.abs(F.col("score") - F.col("_old"))).alias("d")
         ).first()["d"]
         scores = nxt
