@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck_rows
-from wirelens.plans import bodies, graphs, headlines, models, words
+from wirelens.plans import archive, bodies, graphs, headlines, models, words
 
 
 @pytest.fixture(scope="module")
@@ -192,3 +192,10 @@ def test_lexicon_expansion_adds_only_new_words(spark, sf01):
     )
     assert bad.count() == 0
     assert added.groupBy("word").count().where("count > 1").count() == 0
+
+
+def test_long_stop_lists_leave_out_the_same_words(spark, sf01, monkeypatch):
+    found = lambda: {(r.source_file, r.news_no): r.words for r in archive.article_words(spark, sf01).collect()}
+    usual = found()
+    monkeypatch.setattr(archive, "STOP_LIST", 0)
+    assert found() == usual and any(usual.values())
