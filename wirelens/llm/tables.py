@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
-import weakref
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wirelens.session import WIDE_ROWS, staged
+from wirelens.session import WIDE_ROWS, send_library, staged
 from wirelens.sources.tables import read_table
 
 #: Bytes of text that a task holds as Python objects at a time.
 BATCH_BYTES = 4 << 20
 __all__ = ["WIDE_ROWS", "by_bytes", "documents", "map_batches", "staged"]
-_SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,17 +23,12 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
-    """``df.mapInArrow`` that also sends this library to the executors, once per application.
+    """``df.mapInArrow`` that also sends this library to the executors.
 
     Executors then need pyarrow and the tokenizer libraries, but no copy of
     this package.
     """
-    context = df.sparkSession.sparkContext
-    if context not in _SHIPPED:
-        package = Path(__file__).resolve().parents[1]
-        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='wirelens-')}/{package.name}", "zip", package.parent, package.name)
-        context.addPyFile(archive)
-        _SHIPPED.add(context)
+    send_library(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
