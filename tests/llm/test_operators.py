@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -70,6 +71,22 @@ def test_segments_of_long_texts(ids, rows, tokenizers, monkeypatch):
     assert [np.frombuffer(b"".join(v), "<u4").tolist() for v in values] == [ids[i] for i, _ in rows]
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_ids_put_together_from_known_words(ids, rows, tokenizers, monkeypatch, limit):
+    """Words are learnt in one batch and met again in the next, or forgotten in between."""
+    monkeypatch.setattr(segments, "MAX_WORD_BYTES", limit)
+    monkeypatch.setattr(segments, "_CODERS", {})
+    coder = segments.id_coder(tokenizers[0])
+    for size in (len(rows), 1, 7):
+        for at in range(0, len(rows), size):
+            part = rows[at : at + size]
+            got = coder.joined(pa.array([t or "" for _, t in part]))
+            assert [np.frombuffer(v, "<u4").tolist() for v in got] == [ids[i] for i, _ in part]
+    closed = ["rose, fell. rose,. (x), x)! ,. é, 5% don't. 日本! a,b, \n,", "a rose! rose, fell fell."]
+    want = [e.ids for e in Tokenizer.from_file(tokenizers[0]).encode_batch(closed, add_special_tokens=False)]
+    assert [np.frombuffer(v, "<u4").tolist() for v in coder.joined(pa.array(closed))] == want
+
+
 def test_token_store_round_trip(spark, docs, ids, tokenizers, tmp_path):
     path = str(tmp_path / "blocks")
     token_store.write_token_blocks(docs, path, tokenizers[0], end_id=2, block_ids=500)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wirelens.llm.segments import id_coder
+from wirelens.llm.segments import WORD_BATCH_BYTES, id_coder
 from wirelens.llm.tables import by_bytes, documents, map_batches, staged
 
 #: Parts into which the pieces of one length are dealt while they are ranked.
@@ -85,10 +85,10 @@ def token_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = id_coder(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, limit=WORD_BATCH_BYTES):
             rows: list[tuple] = []
-            for doc, values in zip(batch.column("doc_id").to_pylist(), coder.values(batch.column("text").to_pylist()), strict=True):
-                ids = b"".join([*values, end])
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), coder.joined(batch.column("text")), strict=True):
+                ids += end
                 n = len(ids) // 4
                 starts = [0, *range(n % capacity or capacity, n, capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n], strict=True)):

@@ -14,12 +14,18 @@ from collections.abc import Callable, Iterable
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Segments, and their characters, that a worker learns before it forgets those that it hasn't met since the last time.
 MAX_SEGMENTS = 300_000
 MAX_CHARS = 12 << 20
 #: Characters of one text that are cut into segments at a time.
 CHUNK_CHARS = 1 << 20
+#: Bytes of words and their ids that a worker holds in Arrow arrays before it forgets those not met since the last time.
+MAX_WORD_BYTES = 32 << 20
+#: Bytes of text looked up at a time: each batch indexes all known words anew, which small batches repeat too often.
+WORD_BATCH_BYTES = 16 << 20
 
 
 class SegmentCoder:
@@ -96,6 +102,81 @@ class SegmentCoder:
         return out
 
 
+class IdCoder(SegmentCoder):
+    """A coder whose values are bytes, with what it learnt about words in Arrow arrays.
+
+    ``encode_words`` gives the values of words that follow a space as one
+    array. Words are split, looked up and put together in Arrow, so Python
+    meets only those that are new.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array], *args: object):
+        super().__init__(*args)
+        self.encode_words = encode_words
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self.met = np.zeros(0, bool)
+
+    def _add_words(self, words: pa.Array, ids: pa.Array) -> None:
+        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, ids])
+        self.met = np.concatenate([self.met, np.ones(len(words), bool)])
+
+    def _learn_words(self, new: pa.Array) -> None:
+        """Learn distinct words; closing punctuation is tokenized apart from the word before it."""
+        bare = pc.utf8_rtrim(new, self.ending)
+        closed = pc.and_(pc.not_equal(bare, new), pc.utf8_is_alnum(pc.utf8_slice_codeunits(bare, -1)))
+        words, stems = new.filter(closed), bare.filter(closed).dictionary_encode()
+        known = pc.index_in(stems.dictionary, self.words)
+        first = len(self.words)
+        fresh = pa.concat_arrays([new.filter(pc.invert(closed)), stems.dictionary.filter(known.is_null())]).unique()
+        self._add_words(fresh, self.encode_words(fresh.to_pylist()))
+        if len(words):
+            late = pc.add(pc.index_in(stems.dictionary.filter(known.is_null()), fresh), pa.scalar(first, pa.int32()))
+            found = self.ids.take(pc.replace_with_mask(known, known.is_null(), late)).take(stems.indices)
+            ends = pc.struct_field(pc.extract_regex(words, f"(?P<end>[{re.escape(self.ending)}]+)$"), "end").dictionary_encode()
+            texts = ends.dictionary.to_pylist()
+            self._add(self.endings, [s for s in texts if s not in self.endings], True)
+            closing = pa.array([self.endings[s] for s in texts], pa.large_binary()).take(ends.indices)
+            self._add_words(words, pc.binary_join_element_wise(found, closing, pa.scalar(b"", pa.large_binary())))
+
+    def joined(self, texts: pa.Array) -> list[bytes]:
+        """For each text, the values of its segments put together."""
+        if self.words.nbytes + self.ids.nbytes > MAX_WORD_BYTES:
+            kept = pa.array(self.met)
+            self.words, self.ids = self.words.filter(kept), self.ids.filter(kept)
+            self.met = np.zeros(len(self.words), bool)
+        parts = pc.split_pattern(texts.cast(pa.large_string()), " ")
+        starts = parts.offsets.to_numpy()
+        follows = np.ones(len(parts.values), bool)
+        follows[starts[:-1]] = False
+        heads = parts.values.filter(pa.array(~follows)).to_pylist()
+        words = parts.values.filter(pa.array(follows))
+        starts = starts - np.arange(len(starts))  # among the words that follow a space
+
+        at = pc.index_in(words, self.words)
+        new = words.filter(at.is_null()).unique()
+        odd = np.fromiter(map(self.odd, new.to_pylist()), bool, len(new))
+        whole = np.fromiter(map(self.odd, heads), bool, len(heads))  # texts that must be cut with more care
+        if odd.any():
+            places = np.flatnonzero(pc.is_in(words, new.filter(pa.array(odd))).to_numpy(zero_copy_only=False))
+            whole[np.searchsorted(starts, places, side="right") - 1] = True
+            new = new.filter(pa.array(~odd))
+        if len(new):
+            known = len(self.words)
+            self._learn_words(new)
+            late = pc.add(pc.index_in(words.filter(at.is_null()), self.words.slice(known)), pa.scalar(known, pa.int32()))
+            at = pc.replace_with_mask(at, at.is_null(), late)
+        self.met[at.drop_null().to_numpy()] = True
+        found = self.ids.take(at)
+        _, offsets, data = found.buffers()
+        cuts = np.frombuffer(offsets, np.int64)[starts].tolist()
+        self.learn(self.opening, {h for h, w in zip(heads, whole.tolist(), strict=True) if not w}.difference(self.opening), True)
+        ids = [None if w else self.opening[h] + data[a:b].to_pybytes() for h, w, a, b in zip(heads, whole.tolist(), cuts, cuts[1:])]
+        careful = np.flatnonzero(whole).tolist()
+        for i, values in zip(careful, self.values(texts.take(pa.array(careful, pa.int64())).to_pylist()), strict=True):
+            ids[i] = b"".join(values)
+        return ids
+
+
 _CODERS: dict[tuple[str, str], SegmentCoder] = {}
 
 
@@ -120,7 +201,7 @@ def piece_counter(model_path: str) -> SegmentCoder:
     return _CODERS["counts", model_path]
 
 
-def id_coder(tokenizer_path: str) -> SegmentCoder:
+def id_coder(tokenizer_path: str) -> IdCoder:
     """Token ids, as little-endian unsigned 32-bit bytes, of a byte-level BPE tokenizer file.
 
     A space before a visible character opens that word's first token, so a
@@ -141,21 +222,25 @@ def id_coder(tokenizer_path: str) -> SegmentCoder:
             for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False):
                 yield pack(f"<{len(e)}I", *e.ids)
 
-        def ids(segments: list[str], first: bool) -> list[bytes]:
-            out: list[bytes] = []
+        def words(segments: list[str]) -> pa.Array:
+            out = [pa.array([], pa.large_binary())]
             for batch in _byte_balanced(segments):
-                if not first:
-                    # Each segment begins with the only space in it, so one call tells them all apart.
-                    (e,) = tokenizer.encode_batch_fast([" ".join(["", *batch])], add_special_tokens=False)
-                    found = np.array(e.ids, "<u4")
-                    starts, raw = (np.flatnonzero(opens[found]) * 4).tolist(), found.tobytes()
-                    if len(starts) == len(batch):
-                        out += [raw[i:j] for i, j in zip(starts, [*starts[1:], len(raw)], strict=True)]
-                        continue
-                out += whole(batch if first else [" " + s for s in batch])
-            return out
+                # Each segment begins with the only space in it, so one call tells them all apart.
+                (e,) = tokenizer.encode_batch_fast([" ".join(["", *batch])], add_special_tokens=False)
+                found = np.array(e.ids, "<u4")
+                starts = np.flatnonzero(opens[found])
+                if len(starts) == len(batch):
+                    ends = np.append(starts, len(found)).astype(np.int64) * 4
+                    out.append(pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(found)]))
+                else:
+                    out.append(pa.array(whole([" " + s for s in batch]), pa.large_binary()))
+            return pa.concat_arrays(out)
+
+        def ids(segments: list[str], first: bool) -> list[bytes]:
+            return [x for batch in _byte_balanced(segments) for x in whole(batch)] if first else words(segments).to_pylist()
 
-        _CODERS["ids", tokenizer_path] = SegmentCoder(ids, lambda s: " " in s or s != s.strip() or not s, re.compile(r"(?<=\S) (?=\S)"), ",.;:!?*$%&#")
+        odd, boundary = lambda s: " " in s or s != s.strip() or not s, re.compile(r"(?<=\S) (?=\S)")
+        _CODERS["ids", tokenizer_path] = IdCoder(words, ids, odd, boundary, ",.;:!?*$%&#")
     return _CODERS["ids", tokenizer_path]
 
 

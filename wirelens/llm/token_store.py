@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wirelens.llm.segments import id_coder
+from wirelens.llm.segments import WORD_BATCH_BYTES, id_coder
 from wirelens.llm.tables import WIDE_ROWS, by_bytes, documents, map_batches
 from wirelens.operators.joins import join_lookup
 from wirelens.session import job_dir
@@ -108,10 +108,10 @@ def write_token_blocks(texts: DataFrame, path: str, tokenizer_path: str, end_id:
             row = [part, block, first, len(ids), width, ids.astype(f"<u{width}").tobytes(), docs, *code]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema, strict=True)], schema=schema)
 
-        for batch in by_bytes(batches):
-            for doc, values in zip(batch.column("doc_id").to_pylist(), coder.values(batch.column("text").to_pylist()), strict=True):
+        for batch in by_bytes(batches, limit=WORD_BATCH_BYTES):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), coder.joined(batch.column("text")), strict=True):
                 docs.append(doc)
-                held.append(b"".join([*values, end]))
+                held.append(ids + end)
                 size += len(held[-1]) // 4
                 if size >= block_ids:
                     yield close()
