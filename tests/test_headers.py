@@ -36,6 +36,15 @@ def test_title_and_body_polarity(spark):
     assert got == {("Positive", "Negative", 2), ("Neutral", "Positive", 1)}
 
 
+def test_word_positions_shuffle_articles_not_words(spark):
+    text = "Oil, oil -- U.S. 5%\tGAS\n\nan oil"
+    index = bodies.word_positions(spark.createDataFrame([("f", 1, "A gas", text)], "source_file string, news_no int, title string, body string"))
+    got = {(r.word, r.field): r.positions for r in index.collect()}
+    assert got == {("a", "title"): [1], ("gas", "title"): [2], ("oil", "body"): [1, 2, 6], ("us", "body"): [3], ("gas", "body"): [4], ("an", "body"): [5]}
+    plan = index._jdf.queryExecution().sparkPlan().toString() + index._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(source_file" in plan and "hashpartitioning(word" not in plan
+
+
 def test_word_index_is_read_by_word(spark, sf01):
     index = bodies.article_word_index(spark, sf01)
     one = index.where("word = 'trade'")

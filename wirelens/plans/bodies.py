@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wirelens.functions.text import corpus_words, headline_tokens, utc_date
+from wirelens.functions.text import ASCII_WHITESPACE_RUN, corpus_words, utc_date
 from wirelens.operators import sentiment as sent
 from wirelens.operators.joins import join_derived, join_lookup
 from wirelens.operators.ordered import DEFAULT_BLOCK_LINES
@@ -184,11 +184,13 @@ def word_positions(articles: DataFrame) -> DataFrame:
     """``word, source_file, news_no, field, positions`` of the titles and bodies of articles.
 
     Stop words and one-letter words stay, so phrases can be found as words at
-    consecutive positions.
+    consecutive positions. Whole articles are shuffled, not each of their words.
     """
     fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in ("title", "body")])
-    texts = articles.select(*KEY, F.explode(fields).alias("_f")).select(*KEY, "_f.field", "_f.text")
-    words = F.filter(headline_tokens("text"), lambda w: w != "")
+    texts = articles.repartition(*KEY).select(*KEY, F.explode(fields).alias("_f")).select(*KEY, "_f.field", "_f.text")
+    # Cleaning the whole text before it is split gives the words of headline_tokens, with one pattern match per text.
+    letters = F.regexp_replace(F.lower("text"), r"[^a-z \t\n\x0B\f\r]+", "")
+    words = F.filter(F.split(letters, ASCII_WHITESPACE_RUN, -1), lambda w: w != "")
     found = texts.select(*KEY, "field", F.posexplode(words).alias("_at", "word"))
     return found.groupBy("word", *KEY, "field").agg(F.array_sort(F.collect_list(F.col("_at") + 1)).alias("positions"))
 
@@ -202,7 +204,8 @@ def article_word_index(
     files and row groups that may hold it. A very common word spreads over
     several files by article.
     """
-    index = word_positions(article_table(spark, tables_dir, block_lines).select(*KEY, "title", "body"))
+    # Dealing rows into ranges reads them twice, so they are stored first.
+    index = staged(word_positions(article_table(spark, tables_dir, block_lines).select(*KEY, "title", "body")), "word_positions")
     order = ["word", *KEY]
     path = f"{job_dir(spark, 'article_word_index')}/index"
     versioned.write_table(index.repartitionByRange(*order).sortWithinPartitions(*order), path)
