@@ -428,3 +428,19 @@ def test_near_duplicates_from_one_template(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in near_duplicates.link_near_duplicates(docs).collect()}
     assert got == dict(enumerate(family)) and len(set(family)) > 1
+
+
+def test_tasks_give_back_the_memory_they_freed(spark):
+    def resident(pid: int) -> float:
+        with open(f"/proc/{pid}/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    def use(batches):
+        held = [pa.array(np.arange(20_000)).cast(pa.int32()) for _ in range(4000)]
+        used = pa.total_allocated_bytes()
+        del held
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([os.getpid()] * len(batch)), pa.array([used] * len(batch))], ["pid", "used"])
+
+    (row,) = tables.map_batches(spark.range(1, numPartitions=1), use, "pid bigint, used bigint").collect()
+    assert row.used > 300e6 and resident(row.pid) < 250

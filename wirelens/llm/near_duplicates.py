@@ -67,8 +67,11 @@ def _common_shingles(texts: DataFrame, most: int) -> np.ndarray:
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, limit=32 << 20):
-            found, n = np.unique(np.concatenate([shingles(t) for t in batch.column("text").to_pylist()]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+            found = np.concatenate([shingles(t.as_py()) for t in batch.column("text")])
+            found.sort()
+            again = np.concatenate([[False], found[1:] == found[:-1], [False]])
+            first, last = np.flatnonzero(~again[:-1] & again[1:]), np.flatnonzero(again[:-1] & ~again[1:])
+            yield pa.RecordBatch.from_arrays([pa.array(found[first].view(np.int64)), pa.array(last - first + 1)], ["shingle", "n"])
 
     counts = map_batches(texts.select("text"), repeated, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.where("n > 3").orderBy(F.desc("n"), "shingle").limit(most).toPandas()

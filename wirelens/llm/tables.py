@@ -26,10 +26,18 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     """``df.mapInArrow`` that also sends this library to the executors.
 
     Executors then need pyarrow and the tokenizer libraries, but no copy of
-    this package.
+    this package. Python workers outlive their tasks, so each task gives the
+    memory that Arrow has freed back to the system when it ends.
     """
+
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
     send_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(released, schema)
 
 
 def by_bytes(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
